@@ -23,6 +23,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in sorted(v.asDict().items())}
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, (np.floating,)):
