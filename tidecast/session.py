@@ -57,3 +57,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package's Python functions travel with the tasks that run them.
+
+    Grouped-map and stateful kernels are pickled by value, so executors need not
+    have the package installed or on their path, whatever the working directory
+    of the Spark driver is."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["tidecast"])
