@@ -1,0 +1,327 @@
+"""Seasonal ARIMA with optional regressors, fitted by conditional sum of squares.
+
+The model, without a constant, for period ``s``:
+
+    (1 - phi(B)) (1 - Phi(B^s)) (1 - B)^d (1 - B^s)^D (y_t - x_t beta) = (1 + theta(B)) (1 + Theta(B^s)) e_t
+
+Estimation differences the target and the regressors, multiplies out the seasonal
+polynomials and minimises the sum of squared one-step errors from a fixed start
+row, with errors before it taken as zero. Levenberg-Marquardt drives the search;
+its finite-difference Jacobian is computed in one vectorised pass over all
+perturbed parameter sets, so the sequential moving-average recursion runs once
+per iteration. Stationarity and invertibility are not enforced; a fit whose
+errors stop being finite is reported as failed rather than raised.
+
+This module is plain numpy on one series; the Spark jobs in ``sarima`` run it for
+many series and orders in parallel.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Order:
+    p: int
+    d: int
+    q: int
+    P: int = 0
+    D: int = 0
+    Q: int = 0
+    s: int = 7
+
+    @property
+    def label(self) -> str:
+        return f"SARIMA({self.p}, {self.d}, {self.q}, {self.P}, {self.D}, {self.Q}, {self.s})"
+
+    @property
+    def n_arma(self) -> int:
+        return self.p + self.q + self.P + self.Q
+
+    def min_start(self) -> int:
+        """First row whose one-step error is defined: differencing plus AR lags."""
+        return self.d + self.s * self.D + self.p + self.s * self.P
+
+    def param_names(self) -> list[str]:
+        return (
+            [f"ar.L{i}" for i in range(1, self.p + 1)]
+            + [f"ma.L{i}" for i in range(1, self.q + 1)]
+            + [f"ar.S.L{self.s * i}" for i in range(1, self.P + 1)]
+            + [f"ma.S.L{self.s * i}" for i in range(1, self.Q + 1)]
+        )
+
+
+def grid(p=(0, 1, 2), d=(0, 1), q=(0, 1, 2), P=(0, 1), D=(0, 1), Q=(0, 1), s: int = 7) -> list[Order]:
+    """All orders of the search grid, in nested-loop order (p slowest)."""
+    return [Order(a, b, c, e, f, g, s) for a in p for b in d for c in q for e in P for f in D for g in Q]
+
+
+def difference_poly(d: int, D: int, s: int) -> np.ndarray:
+    """Coefficients of (1 - B)^d (1 - B^s)^D, lag 0 first."""
+    poly = np.array([1.0])
+    for _ in range(d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    for _ in range(D):
+        seasonal = np.zeros(s + 1)
+        seasonal[0], seasonal[s] = 1.0, -1.0
+        poly = np.convolve(poly, seasonal)
+    return poly
+
+
+def difference(y: np.ndarray, order: Order) -> np.ndarray:
+    """The differenced series aligned with ``y``: NaN before the first defined row.
+    Works on a vector or on the columns of a matrix."""
+    poly = difference_poly(order.d, order.D, order.s)
+    k = len(poly) - 1
+    out = np.full(y.shape, np.nan)
+    n = y.shape[0]
+    if n > k:
+        acc = np.zeros((n - k,) + y.shape[1:])
+        for lag, c in enumerate(poly):
+            if c != 0:
+                acc = acc + c * y[k - lag : n - lag]
+        out[k:] = acc
+    return out
+
+
+def lag_polys(arma: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
+    """Multiplied-out AR and MA lag coefficients for a batch of parameter rows.
+
+    Returns ``a`` (m x (p + sP)) with w_t = sum a_i w_{t-i} + ..., and ``b``
+    (m x (q + sQ)) with ... + e_t + sum b_j e_{t-j}."""
+    m = arma.shape[0]
+    p, q, P, Q, s = order.p, order.q, order.P, order.Q, order.s
+    phi = arma[:, :p]
+    theta = arma[:, p : p + q]
+    Phi = arma[:, p + q : p + q + P]
+    Theta = arma[:, p + q + P :]
+    a = np.zeros((m, p + s * P))
+    a[:, :p] += phi
+    for j in range(P):
+        a[:, s * (j + 1) - 1] += Phi[:, j]
+        for i in range(p):
+            a[:, s * (j + 1) + i] -= phi[:, i] * Phi[:, j]
+    b = np.zeros((m, q + s * Q))
+    b[:, :q] += theta
+    for j in range(Q):
+        b[:, s * (j + 1) - 1] += Theta[:, j]
+        for i in range(q):
+            b[:, s * (j + 1) + i] += theta[:, i] * Theta[:, j]
+    return a, b
+
+
+def errors(w: np.ndarray, a: np.ndarray, b: np.ndarray, start: int) -> np.ndarray:
+    """One-step errors e_t for t >= start for every parameter row (m x n), zero
+    before ``start``. ``w`` may be a vector or one series per parameter row."""
+    m = a.shape[0]
+    n = w.shape[-1]
+    W = np.broadcast_to(w, (m, n))
+    e = np.zeros((m, n))
+    r = W[:, start:].copy()
+    for i in range(a.shape[1]):
+        if np.any(a[:, i] != 0):
+            r -= a[:, i : i + 1] * W[:, start - 1 - i : n - 1 - i]
+    ma_lags = [j for j in range(b.shape[1]) if np.any(b[:, j] != 0)]
+    if not ma_lags:
+        e[:, start:] = r
+        return e
+    fast = _ma_deconvolve(r, b)
+    if fast is not None:
+        e[:, start:] = fast
+        return e
+    bl = [(j + 1, b[:, j]) for j in ma_lags]
+    with np.errstate(over="ignore", invalid="ignore"):
+        for t in range(start, n):
+            acc = r[:, t - start]
+            for lag, coef in bl:
+                if t - lag >= start:
+                    acc = acc - coef * e[:, t - lag]
+            e[:, t] = acc
+    return e
+
+
+def _ma_deconvolve(r: np.ndarray, b: np.ndarray, tol: float = 1e-15, max_fft: int = 1 << 18) -> np.ndarray | None:
+    """Solve e_t + sum_j b_j e_{t-j} = r_t (zero before the first row) for every
+    row at once by FFT division, or None when a moving-average polynomial is not
+    safely invertible. With all roots of 1 + sum b_j z^j outside the unit circle
+    the inverse filter decays geometrically; padding by its decay length makes the
+    circular division equal the causal recursion to rounding error."""
+    m, length = r.shape
+    poly = np.concatenate([np.ones((m, 1)), b], axis=1)
+    r_min = math.inf
+    for row in poly:
+        coefs = np.trim_zeros(row[::-1], "f")
+        if len(coefs) > 1:
+            roots = np.roots(coefs)
+            if len(roots):
+                r_min = min(r_min, float(np.abs(roots).min()))
+    if not math.isfinite(r_min):
+        return r.copy()
+    if r_min <= 1.0 + 1e-6:
+        return None
+    decay = int(math.ceil(-math.log(tol) / math.log(r_min))) + poly.shape[1]
+    size = 1 << int(math.ceil(math.log2(length + decay)))
+    if size > max_fft:
+        return None
+    out = np.fft.irfft(np.fft.rfft(r, size, axis=1) / np.fft.rfft(poly, size, axis=1), size, axis=1)
+    return out[:, :length]
+
+
+@dataclass
+class Fit:
+    order: Order
+    status: str
+    params: dict[str, float | None]
+    aic: float | None = None
+    sigma2: float | None = None
+    n_obs: int = 0
+    iterations: int = 0
+    start: int = 0
+    beta: np.ndarray | None = None
+    arma: np.ndarray | None = None
+
+
+def _residual_fn(y: np.ndarray, x: np.ndarray | None, order: Order, start: int):
+    """Scaled differenced target and regressors, and a function from parameter rows
+    to errors over rows ``start..``."""
+    w = difference(y, order)
+    sy = float(np.nanstd(w[start:])) or 1.0
+    w_s = np.nan_to_num(w / sy)
+    if x is None or x.shape[1] == 0:
+        z_s = np.zeros((len(y), 0))
+        sz = np.ones(0)
+    else:
+        z = difference(x, order)
+        sz = np.nanstd(z[start:], axis=0)
+        sz[sz == 0] = 1.0
+        z_s = np.nan_to_num(z / sz)
+    r = z_s.shape[1]
+
+    def fn(theta: np.ndarray) -> np.ndarray:
+        beta = theta[:, :r]
+        a, b = lag_polys(theta[:, r:], order)
+        target = w_s[None, :] - beta @ z_s.T if r else w_s
+        return errors(target, a, b, start)[:, start:]
+
+    return fn, sy, sz, w_s, z_s
+
+
+def fit_css(
+    y: np.ndarray,
+    order: Order,
+    x: np.ndarray | None = None,
+    exog_names: list[str] | None = None,
+    start: int | None = None,
+    max_iter: int = 60,
+) -> Fit:
+    """Fit one order (with optional regressors ``x``, one column each) by CSS."""
+    y = np.asarray(y, dtype="float64")
+    exog_names = exog_names or []
+    start = order.min_start() if start is None else max(start, order.min_start())
+    if x is not None:
+        x = np.asarray(x, dtype="float64")
+        z = difference(x, order)[start:]
+        keep = [j for j in range(x.shape[1]) if np.nanstd(z[:, j]) > 1e-12 * (1 + np.nanmax(np.abs(z[:, j])))]
+    else:
+        keep = []
+    names = [exog_names[j] for j in keep] + order.param_names()
+    empty = {nm: None for nm in exog_names + order.param_names() + ["sigma2"]}
+    n_eff = len(y) - start
+    k = len(names)
+    if n_eff < k + 3 or not np.all(np.isfinite(y)) or (x is not None and not np.all(np.isfinite(x))):
+        return Fit(order, "too_short" if n_eff < k + 3 else "failed", empty, start=start)
+    xk = x[:, keep] if keep else None
+    fn, sy, sz, w_s, z_s = _residual_fn(y, xk, order, start)
+    theta = np.zeros(k)
+    if keep:
+        beta0, *_ = np.linalg.lstsq(z_s[start:], w_s[start:], rcond=None)
+        theta[: len(keep)] = beta0
+    e = fn(theta[None, :])[0]
+    ssr = float(e @ e)
+    if not math.isfinite(ssr):
+        return Fit(order, "failed", empty, start=start)
+    lam = 1e-3
+    it = 0
+    for it in range(1, max_iter + 1):
+        if k == 0:
+            break
+        h = 1e-6 * np.maximum(1.0, np.abs(theta))
+        batch = np.vstack([theta[None, :] + np.diag(h)])
+        eh = fn(batch)
+        jac = ((eh - e[None, :]) / h[:, None]).T
+        if not np.all(np.isfinite(jac)):
+            break
+        jtj = jac.T @ jac
+        grad = jac.T @ e
+        improved = False
+        for _ in range(8):
+            step = np.linalg.lstsq(jtj + lam * np.diag(np.diag(jtj) + 1e-12), -grad, rcond=None)[0]
+            cand = theta + step
+            ec = fn(cand[None, :])[0]
+            sc = float(ec @ ec)
+            if math.isfinite(sc) and sc < ssr:
+                rel = (ssr - sc) / max(ssr, 1e-300)
+                theta, e, ssr = cand, ec, sc
+                lam = max(lam / 3.0, 1e-12)
+                improved = True
+                break
+            lam *= 4.0
+        if not improved or rel < 1e-10:
+            break
+    if not math.isfinite(ssr) or not np.all(np.isfinite(theta)):
+        return Fit(order, "failed", empty, start=start)
+    beta = theta[: len(keep)] * sy / sz if keep else np.zeros(0)
+    arma = theta[len(keep) :]
+    sigma2 = ssr * sy * sy / n_eff
+    aic = n_eff * (math.log(2 * math.pi) + math.log(max(sigma2, 1e-300)) + 1) + 2 * (k + 1)
+    params: dict[str, float | None] = {nm: None for nm in exog_names}
+    for j, nm in zip(keep, beta):
+        params[exog_names[j]] = float(nm)
+    params.update({nm: float(v) for nm, v in zip(order.param_names(), arma)})
+    params["sigma2"] = float(sigma2)
+    full_beta = np.zeros(len(exog_names))
+    for j, bv in zip(keep, beta):
+        full_beta[j] = bv
+    return Fit(order, "ok", params, aic, sigma2, n_eff, it, start, full_beta, arma)
+
+
+def forecast(y: np.ndarray, fit: Fit, steps: int, x: np.ndarray | None = None, x_future: np.ndarray | None = None) -> np.ndarray:
+    """``steps`` forecasts from the end of ``y`` with future errors zero, integrated
+    back through the differencing; regressors enter through ``x_future``."""
+    if fit.status != "ok":
+        return np.full(steps, np.nan)
+    order = fit.order
+    y = np.asarray(y, dtype="float64")
+    beta = fit.beta if fit.beta is not None else np.zeros(0)
+    u = y - (x @ beta if x is not None and len(beta) else 0.0)
+    w = difference(u, order)
+    a, b = lag_polys(fit.arma[None, :], order)
+    e = errors(np.nan_to_num(w), a, b, fit.start)[0]
+    n = len(u)
+    poly = difference_poly(order.d, order.D, order.s)
+    w_ext = np.concatenate([np.nan_to_num(w), np.zeros(steps)])
+    e_ext = np.concatenate([e, np.zeros(steps)])
+    u_ext = np.concatenate([u, np.zeros(steps)])
+    for h in range(steps):
+        t = n + h
+        val = 0.0
+        for i in range(a.shape[1]):
+            if a[0, i] != 0 and t - 1 - i >= 0:
+                val += a[0, i] * w_ext[t - 1 - i]
+        for j in range(b.shape[1]):
+            if b[0, j] != 0 and t - 1 - j >= 0:
+                val += b[0, j] * e_ext[t - 1 - j]
+        w_ext[t] = val
+        level = val
+        for lag in range(1, len(poly)):
+            if poly[lag] != 0:
+                level -= poly[lag] * u_ext[t - lag]
+        u_ext[t] = level
+    out = u_ext[n:]
+    if x_future is not None and len(beta):
+        out = out + np.asarray(x_future, dtype="float64") @ beta
+    return out
