@@ -222,6 +222,9 @@ def fit_css(
     y = np.asarray(y, dtype="float64")
     exog_names = exog_names or []
     start = order.min_start() if start is None else max(start, order.min_start())
+    empty_all = {nm: None for nm in exog_names + order.param_names() + ["sigma2"]}
+    if len(y) - start < len(exog_names) + order.n_arma + 3:
+        return Fit(order, "too_short", empty_all, start=start)
     if x is not None:
         x = np.asarray(x, dtype="float64")
         z = difference(x, order)[start:]

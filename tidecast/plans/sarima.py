@@ -31,7 +31,9 @@ def _chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.store_daily_rollup(read_store_daily(spark, data_dir))
+    """Store series with the regional marketing spend under the driver name."""
+    rolled = S.store_daily_rollup(read_store_daily(spark, data_dir))
+    return rolled.withColumnRenamed("MarketingSpendRegionDay", "MarketingSpend")
 
 
 @dataclass
@@ -151,7 +153,7 @@ def planned_holdout_drivers(stores: DataFrame, store_master: DataFrame, drivers:
     rows = stores.withColumn("_pos", pos).withColumn("_n", n)
     train_tail = rows.where((F.col("_pos") <= F.col("_n") - HOLDOUT) & (F.col("_pos") > F.col("_n") - HOLDOUT - 7))
     tail_means = train_tail.groupBy(*STORE_KEY).agg(
-        F.max("Date").alias("_origin"), *[F.avg(c).alias(f"_m_{c}") for c in DRIVERS if c != "MarketingSpend"]
+        F.max("Date").alias("_origin"), *[F.avg(c).alias(f"_m_{c}") for c in DRIVERS]
     )
     test = rows.where(F.col("_pos") > F.col("_n") - HOLDOUT).join(tail_means, list(STORE_KEY))
     test = S.attach_region(test, store_master)
@@ -177,14 +179,13 @@ def planned_holdout_drivers(stores: DataFrame, store_master: DataFrame, drivers:
         ["StoreID", "Date"],
         "left",
     )
-    mkt_mean = F.col("_m_MarketingSpendRegionDay") if "_m_MarketingSpendRegionDay" in planned.columns else F.lit(None)
     out = planned.select(
         "StoreID",
         "Date",
         F.col("_m_AvgDiscountPct").alias("AvgDiscountPct"),
         F.col("_m_PromoSKUShare").alias("PromoSKUShare"),
         F.col("_m_StockoutSKUShare").alias("StockoutSKUShare"),
-        F.coalesce("_plan_mkt", mkt_mean).alias("MarketingSpendRegionDay"),
+        F.coalesce("_plan_mkt", "_m_MarketingSpend").alias("MarketingSpend"),
         F.coalesce("_plan_TempC", "_m_TempC").alias("TempC"),
         F.coalesce("_plan_RainMM", "_m_RainMM").alias("RainMM"),
         F.coalesce("_plan_HumidityPct", "_m_HumidityPct").alias("HumidityPct"),
