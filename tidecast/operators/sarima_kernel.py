@@ -7,6 +7,7 @@ The model, without a constant, for period ``s``:
 Estimation differences the target and the regressors, multiplies out the seasonal
 polynomials and minimises the sum of squared one-step errors from a fixed start
 row, with errors before it taken as zero. Levenberg-Marquardt drives the search;
+a differenced series without variation is reported as 'constant', not fitted;
 its finite-difference Jacobian is computed in one vectorised pass over all
 perturbed parameter sets, so the sequential moving-average recursion runs once
 per iteration. Stationarity and invertibility are not enforced; a fit whose
@@ -238,6 +239,9 @@ def fit_css(
     if n_eff < k + 3 or not np.all(np.isfinite(y)) or (x is not None and not np.all(np.isfinite(x))):
         return Fit(order, "too_short" if n_eff < k + 3 else "failed", empty, start=start)
     xk = x[:, keep] if keep else None
+    w_check = difference(y, order)[start:]
+    if not np.nanstd(w_check) > 0:
+        return Fit(order, "constant", empty, start=start)
     fn, sy, sz, w_s, z_s = _residual_fn(y, xk, order, start)
     theta = np.zeros(k)
     if keep:
