@@ -128,6 +128,11 @@ def chain_sarimax_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_sarimax_report(spark, data_dir).leaderboard.drop("_series")
 
 
+def chain_sarimax_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 largest chain seasonal-ARIMA-with-drivers parameters by absolute size."""
+    return chain_sarimax_report(spark, data_dir).coefficients.drop("_series")
+
+
 def store_sarimax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """SARIMA(2,0,2)(1,1,1,7) with the 14 regressors per store: coefficients, AIC
     and status. Regressors that vanish after differencing are reported NULL."""
