@@ -121,25 +121,20 @@ def _durbin_levinson(r: Column, nlags: Column) -> Column:
 
     def step(acc: Column, k: Column) -> Column:
         phi = acc["phi"]
-        idx = F.sequence(F.lit(1), k - 1)
+        js = F.when(k > 1, F.sequence(F.lit(1), k - 1)).otherwise(F.array().cast("array<int>"))
         num = at(r, k + 1) - F.aggregate(
-            F.transform(F.when(k > 1, idx).otherwise(F.array().cast("array<int>")), lambda j: at(phi, j) * at(r, k - j + 1)),
-            F.lit(0.0),
-            lambda a, x: a + x,
+            F.transform(js, lambda j: at(phi, j) * at(r, k - j + 1)), F.lit(0.0), lambda s, x: s + x
         )
-        den = 1 - F.aggregate(
-            F.transform(F.when(k > 1, idx).otherwise(F.array().cast("array<int>")), lambda j: at(phi, j) * at(r, j + 1)),
-            F.lit(0.0),
-            lambda a, x: a + x,
-        )
-        a = F.try_divide(num, den)
-        new_phi = F.concat(
-            F.transform(
-                F.when(k > 1, idx).otherwise(F.array().cast("array<int>")), lambda j: at(phi, j) - a * at(phi, k - j)
-            ),
-            F.array(a),
-        )
-        return F.struct(new_phi.alias("phi"), F.concat(acc["out"], F.array(a)).alias("out"))
+        den = 1 - F.aggregate(F.transform(js, lambda j: at(phi, j) * at(r, j + 1)), F.lit(0.0), lambda s, x: s + x)
+
+        # Lambda bodies share no subexpressions, so the reflection coefficient is
+        # bound once through a one-element array instead of being recomputed (two
+        # O(k) sums) for every coefficient it updates.
+        def update(a: Column) -> Column:
+            new_phi = F.concat(F.transform(js, lambda j: at(phi, j) - a * at(phi, k - j)), F.array(a))
+            return F.struct(new_phi.alias("phi"), F.concat(acc["out"], F.array(a)).alias("out"))
+
+        return at(F.transform(F.array(F.try_divide(num, den)), update), F.lit(1))
 
     init = F.struct(F.array().cast("array<double>").alias("phi"), F.array().cast("array<double>").alias("out"))
     return F.aggregate(
