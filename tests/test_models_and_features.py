@@ -130,6 +130,23 @@ def test_exact_quantiles_match_numpy_including_hot_values(spark):
     assert 9 not in got
 
 
+def test_exact_quantiles_do_not_depend_on_exchange_reuse(spark):
+    # Enough rows that the range bounds come from a sample, evaluated with exchange
+    # reuse off so any second evaluation of the shuffle would cut rows differently.
+    rng = np.random.default_rng(11)
+    vals = rng.lognormal(3.0, 1.2, size=200_000)
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(16)
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = exact_quantiles(df, "v", {"p10": 0.1, "p50": 0.5, "p99": 0.99}, num_partitions=64).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert got["n"] == len(vals)
+    for name, q in (("p10", 0.1), ("p50", 0.5), ("p99", 0.99)):
+        assert got[name] == pytest.approx(np.quantile(vals, q), rel=1e-12)
+
+
 def test_approx_quartiles_rank_error_is_bounded(spark, odd):
     approx = {r["StoreID"]: r for r in profiles.approx_store_sales_quartiles(spark, odd).collect()}
     values: dict[int, list[float]] = {}

@@ -6,11 +6,18 @@ holds a large share of the table, so ranks are computed by a distributed sort:
 
 1. range-partition rows on ``(keys, value, row hash)``; the hash breaks ties, so a
    value or key shared by a third of all rows is still spread over many partitions;
-2. sort within partitions and number rows per ``(partition, key)``;
+2. sort within partitions, number rows per ``(partition, key)`` and checkpoint the
+   result to the shared checkpoint folder;
 3. add, per key, the row counts of all lower partitions (a small table of
    ``partitions x keys-spanning-them`` rows) to get each row's rank in its key;
 4. keep only the rows at the needed ranks and interpolate.
 
+The checkpoint in step 2 is what makes the ranks right: the range bounds come from
+a random sample, so two evaluations of the shuffle may cut the rows differently, and
+step 3 reads partition ids twice (for the counts and for the rows). Materialising
+the numbered rows once gives both reads the same ids, whether or not Spark reuses
+the exchange, and survives the loss of an executor.
+
 Every step is a shuffle, sort or small aggregate; nothing passes through one task
 or the Spark driver.
 """
@@ -20,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.session import checkpoint_dir
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -47,9 +56,10 @@ def exact_quantiles(
         .withColumn("_pid", F.spark_partition_id())
     )
     # position of the row inside its sorted partition (the id is pid << 33 + index)
+    checkpoint_dir(df.sparkSession)
     numbered = ranged.withColumn(
         "_i", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    )
+    ).checkpoint(eager=True)
     counts = numbered.groupBy("_pid", *keys).agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_c"))
     prior = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
