@@ -54,35 +54,50 @@ def missing_by_key(df: DataFrame, keys: tuple[str, ...], cols: list[str]) -> Dat
     )
 
 
-def duplicate_key_count(df: DataFrame, cols: list[str]) -> Column:
-    """Aggregate: rows beyond the first for each key of ``cols`` (NULLs equal)."""
-    return (F.count(F.lit(1)) - F.count_distinct(F.struct(*cols))).cast("bigint")
+def key_day_counts(df: DataFrame, key: str = "StoreID", time: str = "Date") -> DataFrame:
+    """Per key: ``n_days``, its distinct non-NULL days, and ``extra_rows``, its rows
+    beyond the first for each ``(time, key)`` pair (NULLs equal). Two partially
+    aggregated shuffles: to store-days, then to keys; the NULL key keeps its group."""
+    pairs = df.groupBy(time, key).agg(F.count(F.lit(1)).alias("_c"))
+    return pairs.groupBy(key).agg(
+        F.count(time).cast("bigint").alias("n_days"),
+        F.sum(F.col("_c") - 1).cast("bigint").alias("extra_rows"),
+    )
 
 
 def store_coverage(df: DataFrame, key: str = "StoreID", time: str = "Date") -> DataFrame:
     """Per key: distinct days reported and the shortfall against the days seen
     anywhere in the table (a day absent for every key is not counted)."""
     all_days = df.select(F.count_distinct(time)).scalar()
-    per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count_distinct(time).alias("n_days"))
+    per_key = key_day_counts(df, key, time).where(F.col(key).isNotNull())
     return per_key.select(key, "n_days", (all_days - F.col("n_days")).cast("bigint").alias("missing_days"))
 
 
 def audit_summary(df: DataFrame, value: str = "StoreNetSales", key: str = "StoreID", time: str = "Date") -> DataFrame:
     """One row: size, date range, repeated keys, missing values per column, a
-    summary of ``value`` with exact quartiles, distinct days and keys lacking days."""
+    summary of ``value`` with exact quartiles, distinct days and keys lacking days.
+
+    Three reads of the table: one aggregate for the counts and the value summary
+    (its only distinct aggregate is the day count, so no row expansion), the
+    per-key day counts (which also give the repeated keys), and the distributed
+    sort behind the quartiles. The last two enter as one scalar subquery each;
+    the per-key list is bounded by the number of keys."""
     quart = exact_quantiles(df.select(clean_value(df, value).alias(value)), value, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    quart_struct = quart.select(F.struct("p25", "p50", "p75")).scalar()
-    lacking = (
-        store_coverage(df, key, time)
-        .where(F.col("missing_days") > 0)
-        .select(F.sort_array(F.collect_list(F.struct(F.col(key), F.col("missing_days")))).alias("a"))
-    )
+    quartiles = quart.select(F.struct("p25", "p50", "p75")).scalar()
+    per_key = key_day_counts(df, key, time)
+    coverage = per_key.select(
+        F.struct(
+            F.coalesce(F.sum("extra_rows"), F.lit(0)).cast("bigint").alias("extra_rows"),
+            F.sort_array(
+                F.collect_list(F.when(F.col(key).isNotNull(), F.struct(F.col(key), F.col("n_days"))))
+            ).alias("days"),
+        )
+    ).scalar()
     v = clean_value(df, value)
     summary = df.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.min(time).alias("first_date"),
         F.max(time).alias("last_date"),
-        duplicate_key_count(df, [time, key]).alias("duplicate_keys"),
         null_counts_map(df).alias("null_counts"),
         F.count(v).cast("bigint").alias("sales_count"),
         F.avg(v).alias("sales_mean"),
@@ -90,25 +105,31 @@ def audit_summary(df: DataFrame, value: str = "StoreNetSales", key: str = "Store
         F.min(v).alias("sales_min"),
         F.max(v).alias("sales_max"),
         F.count_distinct(time).cast("bigint").alias("distinct_dates"),
+    ).select("*", quartiles.alias("_q"), coverage.alias("_cov"))
+    lacking = F.filter(
+        F.transform(
+            F.col("_cov.days"),
+            lambda s: F.struct(s[key].alias(key), (F.col("distinct_dates") - s["n_days"]).alias("missing_days")),
+        ),
+        lambda s: s["missing_days"] > 0,
     )
-    empty = F.array().cast(T.ArrayType(T.StructType([T.StructField(key, T.LongType()), T.StructField("missing_days", T.LongType())])))
     return summary.select(
         "n_rows",
         F.lit(len(df.columns)).cast("int").alias("n_columns"),
         "first_date",
         "last_date",
-        "duplicate_keys",
+        F.col("_cov.extra_rows").alias("duplicate_keys"),
         "null_counts",
         "sales_count",
         "sales_mean",
         "sales_std",
         "sales_min",
-        quart_struct["p25"].alias("sales_p25"),
-        quart_struct["p50"].alias("sales_p50"),
-        quart_struct["p75"].alias("sales_p75"),
+        F.col("_q.p25").alias("sales_p25"),
+        F.col("_q.p50").alias("sales_p50"),
+        F.col("_q.p75").alias("sales_p75"),
         "sales_max",
         "distinct_dates",
-        F.coalesce(lacking.scalar(), empty).alias("stores_missing_dates"),
+        lacking.alias("stores_missing_dates"),
     )
 
 
