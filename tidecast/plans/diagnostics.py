@@ -12,6 +12,7 @@ from tidecast.operators import diagnostics as D
 from tidecast.operators import series as S
 from tidecast.operators.series import SeriesSpec
 from tidecast.plans.sqlparts import CLEAN_STORE_DAILY, STORE_SERIES
+from tidecast.session import checkpoint_dir
 from tidecast.sources import read_store_daily
 
 CHAIN = SeriesSpec((), "Date", "ChainNetSales")
@@ -75,12 +76,16 @@ class DiagnosticsReport:
 
 
 def chain_diagnostics_report(spark: SparkSession, data_dir: str) -> DiagnosticsReport:
-    """All four diagnostics of the chain series, each a lazy DataFrame."""
+    """All four diagnostics of the chain series. The fact table is read and rolled
+    up once; the rolled-up series (one row per day) is checkpointed to the shared
+    folder and all four diagnostics read it, instead of four scans of the fact."""
+    checkpoint_dir(spark)
+    series = chain_series(spark, data_dir).checkpoint(eager=True)
     return DiagnosticsReport(
-        decomposition=chain_decomposition(spark, data_dir),
-        stationarity=chain_stationarity_report(spark, data_dir),
-        acf=chain_acf(spark, data_dir),
-        pacf=chain_pacf(spark, data_dir),
+        decomposition=D.decompose(series, CHAIN, 7),
+        stationarity=D.stationarity_report(series, CHAIN),
+        acf=D.acf(series, CHAIN, 60),
+        pacf=D.pacf(series, CHAIN, 60),
     )
 
 
