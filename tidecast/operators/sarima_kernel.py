@@ -219,7 +219,23 @@ def fit_css(
     start: int | None = None,
     max_iter: int = 60,
 ) -> Fit:
-    """Fit one order (with optional regressors ``x``, one column each) by CSS."""
+    """Fit one order (with optional regressors ``x``, one column each) by CSS.
+
+    Trial steps of an explosive candidate can overflow; the solver tests every
+    Jacobian, step and sum of squares for finiteness and rejects or fails them,
+    so floating-point warnings are silenced rather than flooding executor logs."""
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        return _fit_css(y, order, x, exog_names, start, max_iter)
+
+
+def _fit_css(
+    y: np.ndarray,
+    order: Order,
+    x: np.ndarray | None,
+    exog_names: list[str] | None,
+    start: int | None,
+    max_iter: int,
+) -> Fit:
     y = np.asarray(y, dtype="float64")
     exog_names = exog_names or []
     start = order.min_start() if start is None else max(start, order.min_start())
