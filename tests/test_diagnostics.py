@@ -115,3 +115,16 @@ def test_keyed_run_equals_single_runs(spark):
         alone = {r["transform"]: r["adf_stat"] for r in D.stationarity_report(_series(spark, {key: vals}), SPEC).collect()}
         for tr, v in alone.items():
             assert both[(key, tr)] == pytest.approx(v, rel=1e-12)
+
+
+def test_combined_chain_diagnostics_equal_the_single_jobs(spark, odd):
+    combined = plans.chain_series_diagnostics(spark, odd).collect()
+    by_item = {(r["diagnostic"], r["item"]): r["value"] for r in combined}
+    assert len(by_item) == len(combined)
+    for r in plans.chain_acf(spark, odd).collect():
+        assert by_item[("acf", f"lag_{r['lag']}")] == pytest.approx(r["acf"], rel=1e-9, abs=1e-12)
+    for r in plans.chain_pacf(spark, odd).collect():
+        got = by_item[("pacf", f"lag_{r['lag']}")]
+        assert (got is None and r["pacf"] is None) or got == pytest.approx(r["pacf"], rel=1e-9, abs=1e-12)
+    for r in plans.chain_stationarity_report(spark, odd).collect():
+        assert by_item[(f"adf_{r['transform']}", "adf_stat")] == pytest.approx(r["adf_stat"], rel=1e-9)
