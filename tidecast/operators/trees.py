@@ -35,8 +35,18 @@ BOOSTING = "GradientBoosting"
 SEASONAL = "seasonal_naive_7"
 
 
-def forest(target: str, trees: int = 300, seed: int = 42, max_depth: int = 12, max_bins: int = 128):
+def forest(
+    target: str, trees: int = 300, seed: int = 42, max_depth: int = 12, max_bins: int = 128, memory_mb: int = 64
+):
+    """Random forest with every feature tried at each split. ``memory_mb`` bounds the
+    split statistics each task aggregates per pass; every concurrently running task
+    holds that much, so it is kept small enough for many tasks per executor (more
+    passes cost little next to the per-node split search). Node ids are cached with
+    the rows, so the growing trees are not shipped to every task on every pass."""
     return RandomForestRegressor(
+        maxMemoryInMB=memory_mb,
+        cacheNodeIds=True,
+        checkpointInterval=10,
         featuresCol="features",
         labelCol=target,
         numTrees=trees,
