@@ -18,7 +18,7 @@ maximum, so sketches merge.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,11 +38,12 @@ BAND_REGISTERS = 5
 # Ratio between neighbouring register values, and the rate of the exponential draws.
 BASE = 1.001
 RATE = 20.0
-# A pair is dropped unread when its sketches are e^15 times likelier under their best
+# A pair is dropped unread when its sketches are e^8 times likelier under their best
 # similarity than under the threshold.
-LOG_LIKELIHOOD_MARGIN = 15.0
-# Buckets beyond this size are divided by a second band before all their parts are compared.
-DIVIDED_BUCKET = 64
+LOG_LIKELIHOOD_MARGIN = 8.0
+# Buckets beyond this size are compared in blocks, each of about so many classes a side.
+LARGE_BUCKET = 32
+BLOCK = 1000
 
 _REGISTERS = BANDS * BAND_REGISTERS
 _DRAWS = np.random.default_rng(20_240_607).integers(0, 2**32, size=(2, _REGISTERS, 1), dtype=np.uint32)
@@ -174,23 +175,55 @@ def _pairs_with_hub(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
 
 
-def _pairs_across(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pair the classes of a bucket that are in different groups so far.
+def _compare_block(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """The links between the groups of one block, on full sets: each class marks its own
+    shingles and counts the marks in all others at once."""
+    sizes = block["shingles"].map(len).to_numpy()
+    codes = np.unique(np.concatenate(block["shingles"].to_list()), return_inverse=True)[1]
+    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    names, groups, sides = (block[c].to_numpy() for c in ("class", "component", "side"))
+    marked = np.zeros(codes.max() + 1, bool)
+    found = []
+    for i in np.flatnonzero(sides == block["i"].iloc[0]):
+        own = codes[starts[i] : starts[i] + sizes[i]]
+        marked[own] = True
+        common = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+        marked[own] = False
+        close = common * 100 >= round(threshold * 100) * (sizes + sizes[i] - common)
+        found += [(names[i], names[k]) for k in np.flatnonzero(close & (groups != groups[i]))]
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+
+
+def _links_in_large(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between the groups of large buckets, compared in blocks of bounded size.
+
+    Only confirmed links become rows, never the pairs of a bucket."""
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        return _compare_block(block, threshold)
+
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    large = members.filter(F.col("size") > LARGE_BUCKET).join(sets, "class")
+    large = large.withColumn("side", F.pmod(F.xxhash64("class"), parts).cast("int"))
+    large = large.withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+    blocks = large.select(
+        "bucket",
+        F.least("side", "with").alias("i"),
+        F.greatest("side", "with").alias("j"),
+        *("side", "class", "component", "shingles"),
+    )
+    ship_code(members.sparkSession)
+    return blocks.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
-    Large buckets are divided by a second band first: similar classes agree in several
-    bands, while classes that merely share a common passage rarely do.
-    """
-    small = members.filter(F.col("size") <= DIVIDED_BUCKET).select("bucket", "class", "component")
-    large = members.filter(F.col("size") > DIVIDED_BUCKET).select("bucket", "class", "component")
-    other = classes.select("class", F.explode("bands").alias("other"))
-    divided = large.join(other, "class").filter("bucket <> other")
-    key = F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other"))
-    members = small.union(divided.select(key.alias("bucket"), "class", "component").distinct())
-    sides = [
-        members.select("bucket", F.col("class").alias(c), F.col("component").alias(f"component_{c}")) for c in ("a", "b")
-    ]
-    pairs = sides[0].join(sides[1], "bucket").filter("a < b and component_a <> component_b")
-    return pairs.select("a", "b").distinct()
+
+def _pairs_in_small(members: DataFrame) -> DataFrame:
+    """Pair the classes of small buckets that are in different groups so far."""
+    small = members.filter(F.col("size") <= LARGE_BUCKET)
+    a, b = (
+        small.select("bucket", F.col("class").alias(c), F.col("component").alias(f"component_{c}")) for c in ("a", "b")
+    )
+    return a.join(b, "bucket").filter("a < b and component_a <> component_b").select("a", "b").distinct()
 
 
 def near_duplicates(
@@ -227,8 +260,8 @@ def near_duplicates(
     members = shared.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     members = stored(members.join(mixed.filter("x < y").select("bucket"), "bucket"), "mixed-buckets")
-    pairs = _likely(stored(_pairs_across(members, classes), "pairs"), classes, threshold)
-    links = links.union(stored(_confirmed(pairs, sets, threshold), "links"))
+    pairs = _likely(stored(_pairs_in_small(members), "pairs"), classes, threshold)
+    links = links.union(_confirmed(pairs, sets, threshold)).union(_links_in_large(members, sets, threshold))
 
     groups = connected_components(links).withColumnRenamed("node", "class")
     classes = classes.select("set_key", "class").join(groups, "class", "left")
