@@ -8,6 +8,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -110,3 +111,33 @@ def test_feed_quality_stream_counts_every_arrival(spark, sf001, feed_parts):
     want_df = feed_quality.file_quality(parse_feed(union, read_table(spark, sf001, "store_master")))
     want = {r["source_file"]: tuple(r)[1:] for r in want_df.collect()}
     assert got == want
+
+
+@pytest.fixture()
+def folder_tables(sf0001):
+    """Tables stored as folders of part files. The first feed file has only rows that are
+    made invalid for the test."""
+    root = tempfile.mkdtemp(prefix="tidecast-folders-")
+    for name in ("store_daily", "store_daily_feed", "store_master"):
+        folder = os.path.join(root, f"{name}.parquet")
+        os.mkdir(folder)
+        _split(os.path.join(sf0001, f"{name}.parquet"), folder, "part", 3)
+    feed = os.path.join(root, "store_daily_feed.parquet")
+    first = pq.read_table(os.path.join(feed, "part-0.parquet"))
+    at = first.schema.get_field_index("StoreID")
+    broken = first.set_column(at, first.schema.field(at), pa.array(["none"] * len(first), first.schema.field(at).type))
+    pq.write_table(broken, os.path.join(feed, "part-0.parquet"))
+    for i in range(3):
+        os.utime(os.path.join(feed, f"part-{i}.parquet"), (1_600_000_000 + i, 1_600_000_000 + i))
+    return root
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, folder_tables):
+    merged = merge_feed(read_store_daily(spark, folder_tables, nan_as_null=False), parsed_feed(spark, folder_tables))
+    assert _rows(feed_upsert.stream_feed_upsert(spark, folder_tables)) == _rows(merged)
+    counts = {r["source_file"]: tuple(r)[1:] for r in feed_quality.file_quality(parsed_feed(spark, folder_tables)).collect()}
+    found = feed_quality.stream_feed_quality_counts(spark, folder_tables)
+    assert {r["source_file"]: tuple(r)[1:] for r in found.collect()} == counts
+    totals = daily_rollup.stream_daily_rollup(spark, folder_tables).select("Date", "ChainUnits", "n_rows", "n_stores")
+    whole = daily_rollup.stream_daily_rollup(spark, sf0001).select("Date", "ChainUnits", "n_rows", "n_stores")
+    assert _rows(totals) == _rows(whole)

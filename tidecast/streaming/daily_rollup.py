@@ -1,53 +1,31 @@
 """Streaming chain-level daily totals that absorb late rows for earlier dates.
 
-Store-day files arrive as a stream in any order. A custom stateful operator keyed
-by Date (``applyInPandasWithState``) keeps, per date, the running sales and unit
-sums, the row count and the set of reporting stores; every micro-batch emits the
-new totals of the dates it touched. No watermark is set, so a row for any earlier
-date still updates it. Each batch's updates go to ``updates/batch=<id>``, and the
-current table is the latest update per date, so a replayed batch overwrites its
-own output and state is restored from the checkpoint.
+Store-day files arrive as a stream in any order. A native streaming aggregate keeps
+running sums per date and store, so a batch that holds one single day is still spread
+over all tasks and the state of a key has a fixed size. No watermark is set, so a row for
+any earlier date still counts. Each batch writes the new sums of the keys it touched to
+``updates/batch=<id>``; the current table sums the latest update of every key to dates.
+A replayed batch overwrites its own output, and state is restored from the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import functions as F
 
 from tidecast.operators.upsert import latest_per_key
-from tidecast.session import ship_code, work_folder
-from tidecast.sources.tables import STORE_DAILY_SCHEMA
-
-OUTPUT_SCHEMA = "Date date, ChainNetSales double, ChainUnits bigint, n_rows bigint, n_stores bigint"
-STATE_SCHEMA = "sales double, units bigint, n_rows bigint, stores array<bigint>"
-
-
-def _update_totals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        sales, units, n_rows, stores = state.get
-        stores = set(stores)
-    else:
-        sales, units, n_rows, stores = 0.0, 0, 0, set()
-    for pdf in batches:
-        s = pd.to_numeric(pdf["StoreNetSales"], errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
-        sales += float(np.nansum(s))
-        units += int(pd.to_numeric(pdf["StoreUnits"], errors="coerce").fillna(0).sum())
-        n_rows += len(pdf)
-        stores.update(int(x) for x in pdf["StoreID"].dropna().unique())
-    state.update((sales, units, n_rows, sorted(stores)))
-    yield pd.DataFrame(
-        {"Date": [key[0]], "ChainNetSales": [sales], "ChainUnits": [units], "n_rows": [n_rows], "n_stores": [len(stores)]}
-    )
+from tidecast.session import work_folder
+from tidecast.sources.tables import STORE_DAILY_SCHEMA, nan_to_null
+
+KEYS = ["Date", "StoreID"]
 
 
-def daily_totals_stream(rows: DataFrame) -> DataFrame:
-    """Running per-date totals of a stream of store-day rows (update mode)."""
-    return rows.select("Date", "StoreID", "StoreNetSales", "StoreUnits").groupBy("Date").applyInPandasWithState(
-        _update_totals, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def store_day_totals(rows: DataFrame) -> DataFrame:
+    """Running sums and row counts per date and store; missing values add nothing."""
+    return rows.groupBy(*KEYS).agg(
+        F.coalesce(F.sum(nan_to_null("StoreNetSales")), F.lit(0.0)).alias("sales"),
+        F.coalesce(F.sum("StoreUnits"), F.lit(0)).alias("units"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
 
 
@@ -56,25 +34,25 @@ def run_daily_rollup(
     data_dir: str,
     out_dir: str | None = None,
     source_dir: str | None = None,
-    pattern: str = "store_daily.parquet",
+    pattern: str = "store_daily.parquet*",
     files_per_batch: int = 1,
 ) -> str:
     """Consume every store-day file available now; returns the output folder.
-    Rerun with the same ``out_dir`` to resume."""
+
+    ``pattern`` matches files or folders of part files in ``source_dir``. Rerun with the
+    same ``out_dir`` to resume."""
     out = (out_dir or work_folder(spark, "daily-rollup")).rstrip("/")
-    ship_code(spark)
     source = (
         spark.readStream.schema(STORE_DAILY_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir or data_dir)
+        .parquet(f"{(source_dir or data_dir).rstrip('/')}/{pattern}")
     )
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
     query = (
-        daily_totals_stream(source)
+        store_day_totals(source)
         .writeStream.outputMode("update")
         .foreachBatch(write_updates)
         .option("checkpointLocation", f"{out}/_checkpoint")
@@ -86,9 +64,18 @@ def run_daily_rollup(
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Totals per date, from the latest sums of every date and store."""
     updates = spark.read.parquet(f"{out_dir.rstrip('/')}/updates")
-    latest = latest_per_key(updates, ["Date"], ["batch"])
-    return latest.select("Date", "ChainNetSales", "ChainUnits", "n_rows", "n_stores")
+    return (
+        latest_per_key(updates, KEYS, ["batch"])
+        .groupBy("Date")
+        .agg(
+            F.sum("sales").alias("ChainNetSales"),
+            F.sum("units").alias("ChainUnits"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count("StoreID").alias("n_stores"),
+        )
+    )
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidecast.functions.calendar import month_start
 from tidecast.operators.upsert import latest_per_key, upsert
@@ -28,19 +29,27 @@ from tidecast.plans.feed import UPSERT_FEED_INTO_STORE_DAILY_SQL
 from tidecast.session import work_folder
 from tidecast.sources import STORE_DAILY_COLUMNS, read_store_daily, read_table
 from tidecast.sources.feed import parse_feed, quarantine
-from tidecast.sources.tables import STORE_DAILY_FEED_SCHEMA
+from tidecast.sources.tables import STORE_DAILY_FEED_SCHEMA, STORE_DAILY_SCHEMA
 
 KEYS = ["Date", "StoreID"]
 ARRIVAL_ORDER = ["received_at", "feed_row_id"]
+CANDIDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("feed_row_id", T.LongType()),
+        *STORE_DAILY_SCHEMA.fields,
+        T.StructField("batch", T.LongType()),
+        T.StructField("load_month", T.DateType()),
+    ]
+)
 
 
 def feed_stream(spark: SparkSession, source_dir: str, pattern: str = "store_daily_feed*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The feed files of ``source_dir`` matching ``pattern`` as a stream."""
+    """The feed files of ``source_dir``, or folders of part files, matching ``pattern`` as a stream."""
     return (
         spark.readStream.schema(STORE_DAILY_FEED_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{pattern}")
     )
 
 
@@ -70,14 +79,17 @@ class FeedUpsertBatch:
         self._rebuild(batch_id, None if batch_id == 0 else months)
 
     def _candidates(self, batch_id: int) -> DataFrame:
-        path = f"{self.out}/candidates"
-        rows = self.spark.read.parquet(path)
+        # A declared schema, since batches of invalid rows alone leave no file to infer one from.
+        rows = self.spark.read.schema(CANDIDATE_SCHEMA).parquet(f"{self.out}/candidates")
         return rows.where(F.col("batch") <= batch_id)
 
     def _rebuild(self, batch_id: int, months: list | None) -> None:
         if months == []:
             return
-        base = read_store_daily(self.spark, self.data_dir, nan_as_null=False).withColumn("load_month", month_start("Date"))
+        base = read_store_daily(self.spark, self.data_dir, nan_as_null=False)
+        if months is not None:  # a plain range of dates reaches the scan, the months do not
+            base = base.where(F.col("Date").between(F.lit(min(months)), F.last_day(F.lit(max(months)))))
+        base = base.withColumn("load_month", month_start("Date"))
         cands = self._candidates(batch_id)
         if months is not None:
             base = base.where(F.col("load_month").isin(months))
