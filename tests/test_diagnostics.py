@@ -44,6 +44,13 @@ def test_constant_and_short_series(spark):
     assert adf[("ok", "level")]["status"] == "ok"
 
 
+@pytest.mark.parametrize("value", [1234.56, 0.1])
+def test_flat_series_has_no_autocorrelation_despite_rounding(spark, value):
+    df = _series(spark, {"flat": [value] * 97})
+    assert all(r["acf"] is None for r in D.acf(df, SPEC, 60).collect())
+    assert all(r["pacf"] is None for r in D.pacf(df, SPEC, 60).collect())
+
+
 def _yule_walker_last(r: np.ndarray, k: int) -> float:
     toeplitz = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
     return float(np.linalg.solve(toeplitz, r[1 : k + 1])[-1])

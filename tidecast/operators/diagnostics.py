@@ -85,7 +85,9 @@ def _acf_rows(series: DataFrame, spec: SeriesSpec, nlags: int = 60) -> DataFrame
     them, and an unpivot turns lags into rows. A constant series gives NULL."""
     w = spec.window()
     keys = list(spec.keys)
-    z = F.col(spec.value) - F.avg(spec.value).over(spec.whole())
+    # Rounding in the mean of equal values must not pass for variation.
+    flat = F.min(spec.value).over(spec.whole()) == F.max(spec.value).over(spec.whole())
+    z = F.when(flat, 0.0).otherwise(F.col(spec.value) - F.avg(spec.value).over(spec.whole()))
     centred = series.select(*keys, spec.time, z.alias("_z"))
     lagged = centred.select(
         *keys, *[(F.col("_z") * F.lag("_z", k).over(w)).alias(f"_p{k}") for k in range(0, nlags + 1)]
