@@ -81,16 +81,18 @@ def audit_summary(df: DataFrame, value: str = "StoreNetSales", key: str = "Store
     (its only distinct aggregate is the day count, so no row expansion), the
     per-key day counts (which also give the repeated keys), and the distributed
     sort behind the quartiles. The last two enter as one scalar subquery each;
-    the per-key list is bounded by the number of keys."""
+    only keys that lack days are listed."""
     quart = exact_quantiles(df.select(clean_value(df, value).alias(value)), value, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     quartiles = quart.select(F.struct("p25", "p50", "p75")).scalar()
-    per_key = key_day_counts(df, key, time)
+    all_days = df.select(F.count_distinct(time)).scalar()
+    per_key = key_day_counts(df, key, time).withColumn("missing_days", all_days - F.col("n_days"))
+    lacks_days = F.col(key).isNotNull() & (F.col("missing_days") > 0)
     coverage = per_key.select(
         F.struct(
             F.coalesce(F.sum("extra_rows"), F.lit(0)).cast("bigint").alias("extra_rows"),
             F.sort_array(
-                F.collect_list(F.when(F.col(key).isNotNull(), F.struct(F.col(key), F.col("n_days"))))
-            ).alias("days"),
+                F.collect_list(F.when(lacks_days, F.struct(F.col(key), F.col("missing_days"))))
+            ).alias("lacking"),
         )
     ).scalar()
     v = clean_value(df, value)
@@ -106,13 +108,6 @@ def audit_summary(df: DataFrame, value: str = "StoreNetSales", key: str = "Store
         F.max(v).alias("sales_max"),
         F.count_distinct(time).cast("bigint").alias("distinct_dates"),
     ).select("*", quartiles.alias("_q"), coverage.alias("_cov"))
-    lacking = F.filter(
-        F.transform(
-            F.col("_cov.days"),
-            lambda s: F.struct(s[key].alias(key), (F.col("distinct_dates") - s["n_days"]).alias("missing_days")),
-        ),
-        lambda s: s["missing_days"] > 0,
-    )
     return summary.select(
         "n_rows",
         F.lit(len(df.columns)).cast("int").alias("n_columns"),
@@ -129,7 +124,7 @@ def audit_summary(df: DataFrame, value: str = "StoreNetSales", key: str = "Store
         F.col("_q.p75").alias("sales_p75"),
         "sales_max",
         "distinct_dates",
-        lacking.alias("stores_missing_dates"),
+        F.col("_cov.lacking").alias("stores_missing_dates"),
     )
 
 

@@ -4,26 +4,24 @@ Exact quartiles need the values at given ranks. Buffering every value of a group
 in one aggregation buffer (Spark's ``percentile``) does not survive a group that
 holds a large share of the table, so ranks are computed by a distributed sort:
 
-1. range-partition rows on ``(keys, value, row hash)``; the hash breaks ties, so a
-   value or key shared by a third of all rows is still spread over many partitions;
-2. sort within partitions, number rows per ``(partition, key)`` and checkpoint the
-   result to the shared checkpoint folder;
-3. add, per key, the row counts of all lower partitions (a small table of
-   ``partitions x keys-spanning-them`` rows) to get each row's rank in its key;
-4. keep only the rows at the needed ranks and interpolate.
+1. count the rows of each ``(key, value)``; copies collapse before the shuffle, so a value
+   that fills half the table is one row from here on;
+2. range-partition these rows on ``(key, value)`` and checkpoint them with their partition;
+3. sum counts within each partition, and per key over all lower partitions, which gives
+   every value the first and last rank it holds;
+4. keep only the values at the needed ranks and interpolate.
 
 The checkpoint in step 2 is what makes the ranks right: the range bounds come from
 a random sample, so two evaluations of the shuffle may cut the rows differently, and
-step 3 reads partition ids twice (for the counts and for the rows). Materialising
-the numbered rows once gives both reads the same ids, whether or not Spark reuses
-the exchange, and survives the loss of an executor.
-
-Every step is a shuffle, sort or small aggregate; nothing passes through one task
-or the Spark driver.
+step 3 reads partition ids twice. Materialising them once gives both reads the same ids,
+whether or not Spark reuses the exchange, and survives the loss of an executor.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,51 +43,35 @@ def exact_quantiles(
     quantile interpolated linearly at position ``q * (n - 1)`` of the sorted values
     (the definition of pandas, NumPy and SQL ``quantile_cont``). Keys without a
     value do not appear."""
-    # a deterministic per-row tie-break: the hash of the whole input row
-    rows = df.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).alias("_v"), F.xxhash64(*[F.col(c) for c in df.columns]).alias("_h")
-    )
-    p = num_partitions or _partitions(df)
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
+    checkpoint_dir(df.sparkSession)
     ranged = (
-        rows.repartitionByRange(p, *keys, "_v", "_h")
-        .sortWithinPartitions(*keys, "_v", "_h")
+        counted.repartitionByRange(num_partitions or _partitions(df), *keys, "_v")
         .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    # position of the row inside its sorted partition (the id is pid << 33 + index)
-    checkpoint_dir(df.sparkSession)
-    numbered = ranged.withColumn(
-        "_i", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    ).checkpoint(eager=True)
-    counts = numbered.groupBy("_pid", *keys).agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_c"))
-    prior = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = counts.select(
+    lower = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_p"))
+    offsets = offsets.select(
         "_pid",
         *keys,
-        "_first",
-        F.coalesce(F.sum("_c").over(prior), F.lit(0)).alias("_off"),
-        F.sum("_c").over(whole).alias("_n"),
-    )
-    ranked = numbered.join(offsets, ["_pid", *keys]).select(
-        *keys, "_v", (F.col("_off") + F.col("_i") - F.col("_first")).alias("_r"), "_n"
+        F.coalesce(F.sum("_p").over(lower), F.lit(0)).alias("_off"),
+        F.sum("_p").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    # position q * (n - 1): lower rank floor, upper rank ceil, weight the fraction
-    wanted: list[Column] = []
-    for q in qs.values():
-        pos = F.lit(q) * (F.col("_n") - 1)
-        wanted += [F.col("_r") == F.floor(pos), F.col("_r") == F.ceil(pos)]
-    cond = wanted[0]
-    for c in wanted[1:]:
-        cond = cond | c
-    picked = ranked.where(cond)
-    aggs = [F.first("_n").alias("n")]
-    for name, q in qs.items():
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lo = F.max(F.when(F.col("_r") == F.floor(pos), F.col("_v")))
-        hi = F.max(F.when(F.col("_r") == F.ceil(pos), F.col("_v")))
-        frac = F.first(pos - F.floor(pos))
-        aggs.append((lo + (hi - lo) * frac).alias(name))
-    return picked.groupBy(*keys).agg(*aggs).withColumn("n", F.col("n").cast("bigint"))
+    up_to = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranged.withColumn("_upto", F.sum("_c").over(up_to)).join(offsets, ["_pid", *keys])
+    ranked = ranked.withColumn("_last", F.col("_off") + F.col("_upto") - 1)
+
+    def holds(rank: Column) -> Column:
+        return (rank > F.col("_last") - F.col("_c")) & (rank <= F.col("_last"))
+
+    positions = {name: F.lit(q) * (F.col("_n") - 1) for name, q in qs.items()}
+    picked = ranked.where(reduce(or_, [holds(end(p)) for p in positions.values() for end in (F.floor, F.ceil)]))
+    aggs = [F.first("_n").cast("bigint").alias("n")]
+    for name, pos in positions.items():
+        low, high = (F.max(F.when(holds(end(pos)), F.col("_v"))) for end in (F.floor, F.ceil))
+        aggs.append((low + (high - low) * F.first(pos - F.floor(pos))).alias(name))
+    return picked.groupBy(*keys).agg(*aggs)
 
 
 def approx_quantiles(
