@@ -142,7 +142,8 @@ def fit_orders(
 
 def best_fit(fits: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The lowest-AIC successful candidate per series (earliest candidate on ties),
-    with the number of candidates tried and fitted."""
+    with the number of candidates tried and fitted. A series that no candidate fits keeps
+    its row, with status 'not_fitted' and no model."""
     ok = F.col("status") == "ok"
     fields = [f.name for f in FIT_FIELDS]
     agg = fits.groupBy(*keys).agg(
@@ -150,7 +151,9 @@ def best_fit(fits: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         F.count(F.lit(1)).alias("n_candidates"),
         F.count_if(ok).alias("n_fitted"),
     )
-    return agg.where(F.col("n_fitted") > 0).select(*keys, *[F.col("_b")[c].alias(c) for c in fields], "n_candidates", "n_fitted")
+    best = {c: F.col("_b")[c] for c in fields}
+    best["status"] = F.coalesce(best["status"], F.lit("not_fitted"))
+    return agg.select(*keys, *[c.alias(name) for name, c in best.items()], "n_candidates", "n_fitted")
 
 
 def _fit_from_row(row, exog_names: list[str]) -> Fit:
@@ -172,6 +175,7 @@ def forecast_holdout(
 ) -> DataFrame:
     """One-shot forecasts of each series' last ``holdout`` rows from its fitted
     model, made at the end of the training part: ``(keys, Date, model, yhat)``.
+    A series whose fit failed has no forecast.
     Regressor values for the holdout come from the packed series, or from
     ``future_exog`` (packed the same way, one row per series) when supplied."""
     ship_code(packed.sparkSession)
@@ -179,7 +183,7 @@ def forecast_holdout(
     fit_cols = ["model", *ORDER_COLS, "status", "aic", "sigma2", "n_obs", "start", "params"]
     if not keys:
         raise ValueError("forecast_holdout needs series keys; give a single series a constant key column")
-    joined = packed.join(fits.select(*keys, *fit_cols), list(keys))
+    joined = packed.join(fits.where("status = 'ok'").select(*keys, *fit_cols), list(keys))
     if future_exog is not None:
         joined = joined.join(future_exog.select(*keys, F.col("_x").alias("_fx")), list(keys))
     key_fields = _key_fields(packed, keys)

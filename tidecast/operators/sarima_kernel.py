@@ -256,7 +256,7 @@ def _fit_css(
         return Fit(order, "too_short" if n_eff < k + 3 else "failed", empty, start=start)
     xk = x[:, keep] if keep else None
     w_check = difference(y, order)[start:]
-    if not np.nanstd(w_check) > 0:
+    if not np.nanmax(w_check) > np.nanmin(w_check):  # a deviation would see rounding
         return Fit(order, "constant", empty, start=start)
     fn, sy, sz, w_s, z_s = _residual_fn(y, xk, order, start)
     theta = np.zeros(k)
