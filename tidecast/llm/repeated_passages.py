@@ -2,14 +2,20 @@
 
 Each 200-byte string has one anchor: the 100-byte string in it with the smallest hash.
 Equal strings have equal anchors, so only strings whose anchor occurs again are candidates.
-A run of neighbouring strings mostly shares one anchor, which leaves about two rows for
-every hundred bytes of text. Candidates with equal anchors meet in one task, which compares
-all their 200-byte strings by hash. Copies of whole texts are found first and not compared.
+Neighbouring strings mostly share one anchor and form a run, which leaves about two rows for
+every hundred bytes of text.
+
+1. Copies of whole texts are found first; one of them goes on.
+2. Runs with equal bytes are repeated as a whole.
+3. Where runs share an anchor but not all bytes, at the ends of a passage, their strings are
+   compared one by one by hash.
+
+No step gathers the runs of an anchor or the copies of a passage in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,8 +28,8 @@ from tidecast.session import ship_code
 
 PASSAGE = 200
 ANCHOR = 100
-# Candidate runs that are compared together.
-COMPARED_TOGETHER = 20_000
+# Rows that a Python worker hands over at once.
+ROWS_TOGETHER = 100_000
 
 _BASE = 0xA24BAED4963EE407
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -31,21 +37,29 @@ _VALUES = np.random.default_rng(104_729).integers(1, 2**63, 256, dtype=np.uint64
 _PLACE = np.uint64(2**28 - 1)  # low bits that hold a position
 
 
-def string_hashes(raw: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every string of ``length`` bytes in ``raw``."""
+def _sums(raw: np.ndarray) -> np.ndarray:
+    """Running sums from which the hash of any stretch of ``raw`` follows."""
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_VALUES[raw] * powers(_BASE, len(raw)), out=sums[1:])
-    h = (sums[length:] - sums[:-length]) * powers(_BASE_INVERSE, len(raw) - length + 1)
+    return sums
+
+
+def _mixed(h: np.ndarray) -> np.ndarray:
     h ^= h >> np.uint64(32)
     h *= MIX
     return h ^ (h >> np.uint64(29))
 
 
-def anchored_runs(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of 200-byte strings with one anchor: its hash, first and last start of the run."""
-    if len(raw) < PASSAGE:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = string_hashes(raw, ANCHOR)
+def string_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes."""
+    return _mixed((sums[length:] - sums[:-length]) * powers(_BASE_INVERSE, len(sums) - length))
+
+
+def anchored_runs(raw: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of 200-byte strings with one anchor: hashes of the anchor and of all bytes of the
+    run, and where its first and last string start. ``raw`` holds at least 200 bytes."""
+    sums = _sums(raw)
+    hashes = string_hashes(sums, ANCHOR)
     least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
     wide, width = PASSAGE - ANCHOR + 1, 1
     while 2 * width <= wide:
@@ -55,46 +69,77 @@ def anchored_runs(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[: len(least) - (wide - width)], least[wide - width :])
     at = (least & _PLACE).astype(np.int64)
     last = np.append(np.flatnonzero(at[1:] != at[:-1]), len(at) - 1)
-    return hashes[at[last]], np.append(0, last[:-1] + 1), last
+    first = np.append(0, last[:-1] + 1)
+    content = _mixed((sums[last + PASSAGE] - sums[first]) * powers(_BASE_INVERSE, len(raw))[first])
+    return hashes[at[last]].view(np.int64), content.view(np.int64), first, last
+
+
+def _frames(found: Iterable[tuple[int, tuple[np.ndarray, ...]]], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Arrays of many texts, each with its key, as frames of bounded size."""
+
+    def frame() -> pd.DataFrame:
+        keys = np.repeat(np.array([k for k, _ in parts], np.int64), [len(arrays[0]) for _, arrays in parts])
+        joined = [np.concatenate(arrays) for arrays in zip(*(arrays for _, arrays in parts), strict=True)]
+        return pd.DataFrame(dict(zip(columns, [keys, *joined], strict=True)))
+
+    parts, size = [], 0
+    for key, arrays in found:
+        parts.append((key, arrays))
+        size += len(arrays[0])
+        if size >= ROWS_TOGETHER:
+            yield frame()
+            parts, size = [], 0
+    if parts:
+        yield frame()
 
 
 def _candidate_runs(texts: DataFrame) -> DataFrame:
-    """``(key, anchor, first, last)`` for runs whose anchor occurs again in ``texts``."""
+    """``(key, first, last, copies, anchored, leads)`` for runs whose anchor occurs again:
+    how many runs have the same bytes and how many the same anchor. Of runs with the same
+    bytes, one leads."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"], strict=True):
-                anchor, first, last = anchored_runs(text_bytes(text))
-                yield pd.DataFrame({"key": key, "anchor": anchor.view(np.int64), "first": first, "last": last})
-
-    runs = texts.mapInPandas(run, "key long, anchor long, first int, last int")
-    again = F.count("*").over(Window.partitionBy("anchor"))
-    return runs.withColumn("again", again).filter("again > 1").drop("again")
-
-
-def _repeats(contexts: pd.DataFrame) -> pd.DataFrame:
-    """Where 200-byte strings of ``contexts`` occur twice or more: spans of covered bytes."""
-    sizes = contexts["bytes"].map(len).to_numpy()
-    hashes = string_hashes(np.frombuffer(b"".join(contexts["bytes"]), np.uint8), PASSAGE)
-    ends = np.cumsum(sizes)
-    row = np.repeat(np.arange(len(sizes)), sizes)[: len(hashes)]
-    inside = np.flatnonzero(np.arange(len(hashes)) + PASSAGE <= ends[row])
-    order = inside[np.argsort(hashes[inside], kind="stable")]
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    twice = np.sort(order[np.append(same, False) | np.append(False, same)])
-    if not len(twice):
-        return pd.DataFrame({"key": [], "start": [], "end": []}, dtype="int64")
-    breaks = np.flatnonzero((twice[1:] != twice[:-1] + 1) | (row[twice[1:]] != row[twice[:-1]]))
-    first, last = twice[np.append(0, breaks + 1)], twice[np.append(breaks, len(twice) - 1)]
-    shift = contexts["first"].to_numpy()[row[first]] - (ends - sizes)[row[first]]
-    return pd.DataFrame(
-        {"key": contexts["key"].to_numpy()[row[first]], "start": first + shift, "end": last + shift + PASSAGE}
+            found = ((k, anchored_runs(text_bytes(t))) for k, t in zip(batch["key"], batch["text"], strict=True))
+            yield from _frames(found, ["key", "anchor", "content", "first", "last"])
+
+    runs = texts.mapInPandas(run, "key long, anchor long, content long, first int, last int")
+    by_anchor = Window.partitionBy("anchor")
+    ordered = by_anchor.orderBy("content")
+    runs = runs.select(
+        "key",
+        "first",
+        "last",
+        F.count("*").over(ordered.rangeBetween(Window.currentRow, Window.currentRow)).alias("copies"),
+        F.count("*").over(by_anchor).alias("anchored"),
+        F.coalesce(F.lag("content").over(ordered) != F.col("content"), F.lit(True)).alias("leads"),
     )
+    return runs.filter("anchored > 1")
+
+
+def _strings(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """``(key, start, alone, string)``: the hash of each 200-byte string in ``runs``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield from _frames(map(strings, *(batch[c] for c in batch.columns)), ["key", "start", "alone", "string"])
+
+    def strings(key: int, text: str, first: np.ndarray, last: np.ndarray, alone: np.ndarray) -> tuple:
+        sizes = last - first + 1
+        starts = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        hashes = string_hashes(_sums(text_bytes(text)), PASSAGE)[starts]
+        return key, (starts, np.repeat(alone, sizes), hashes.view(np.int64))
+
+    listed = F.collect_list(F.struct("first", "last", (F.col("copies") == 1).alias("alone"))).alias("runs")
+    wanted = runs.groupBy("key").agg(listed).select("key", "runs.first", "runs.last", "runs.alone")
+    return texts.join(wanted, "key").mapInPandas(run, "key long, start int, alone boolean, string long")
 
 
 def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(key, copies, spans)`` for texts with repeated passages; ``key`` is the text's
-    xxhash64, ``copies`` how many rows have the text, ``spans`` what other texts repeat."""
+    """``(key, copies, first, last)`` for texts with repeated passages.
+
+    ``key`` is the text's xxhash64, ``copies`` how many rows have the text if several do.
+    The arrays ``first`` and ``last`` tell where ranges of repeated 200-byte strings start."""
     keyed = docs.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     keyed = keyed.filter(F.octet_length("text") >= PASSAGE)
     copies = stored(keyed.groupBy("key").agg(F.count("*").alias("copies")).filter("copies > 1"), "copied-texts")
@@ -103,21 +148,12 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
     ship_code(docs.sparkSession)
     runs = stored(_candidate_runs(texts), "repeated-anchors")
-    tasks = 1 + runs.count() // COMPARED_TOGETHER
-    by_text = runs.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text, found in zip(batch["key"], batch["text"], batch["runs"], strict=True):
-                raw = text_bytes(text).tobytes()
-                rows = [(key, r["anchor"], r["first"], raw[r["first"] : r["last"] + PASSAGE]) for r in found]
-                yield pd.DataFrame(rows, columns=["key", "anchor", "first", "bytes"])
-
-    contexts = texts.join(by_text, "key").mapInPandas(cut, "key long, anchor long, first int, bytes binary")
-    contexts = contexts.withColumn("task", F.pmod("anchor", F.lit(tasks)))
-    found = contexts.groupBy("task").applyInPandas(_repeats, "key long, start long, end long")
-    spans = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return spans.join(copies, "key", "full")
+    strings = _strings(texts, runs.filter("leads and anchored > copies"))
+    strings = strings.withColumn("times", F.count("*").over(Window.partitionBy("string")))
+    found = strings.filter("times > 1 and alone").select("key", F.col("start").alias("first"), F.col("start").alias("last"))
+    found = found.union(runs.filter("copies > 1").select("key", "first", "last"))
+    spans = found.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return spans.select("key", "runs.first", "runs.last").join(copies, "key", "full")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,22 +164,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     NULL texts count as empty. A text with a copy elsewhere goes whole if it has 200 bytes.
     """
 
+    def cut(key: object, text: str | None, copied: bool, first: np.ndarray | None, last: np.ndarray | None) -> tuple:
+        raw = text_bytes(text or "")
+        gone = np.full(len(raw), copied and len(raw) >= PASSAGE)
+        if first is not None:
+            size = len(raw) + 1
+            edges = np.bincount(first, minlength=size) - np.bincount(last + PASSAGE, minlength=size)
+            gone |= np.cumsum(edges[:-1]) > 0
+        spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+        return key, len(raw), int(gone.sum()), spans, raw[~gone].tobytes()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for key, text, copied, spans in zip(*(batch[c] for c in batch.columns), strict=True):
-                raw = text_bytes(text or "")
-                gone = np.zeros(len(raw) + 2, np.int8)
-                if copied and len(raw) >= PASSAGE:
-                    gone[1:-1] = 1
-                for span in () if spans is None else spans:
-                    gone[span["start"] + 1 : span["end"] + 1] = 1
-                rows.append((key, len(raw), int(gone.sum()), int((np.diff(gone) == 1).sum()), raw[gone[1:-1] == 0].tobytes()))
+            rows = list(map(cut, *(batch[c] for c in batch.columns)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     spans = stored(repeated_spans(docs, text_col), "repeated-spans")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
-    texts = texts.join(spans, "key", "left").select("doc_id", "text", F.col("copies").isNotNull().alias("copied"), "spans")
+    texts = texts.join(spans, "key", "left")
+    texts = texts.select("doc_id", "text", F.col("copies").isNotNull().alias("copied"), "first", "last")
     kind = docs.schema[id_col].dataType.simpleString()
     return texts.mapInPandas(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
