@@ -97,7 +97,8 @@ def test_many_series_with_degenerate_ones(spark):
     assert fits[("flat", 0)]["status"] == "constant"
     assert fits[("short", 0)]["status"] == "too_short"
     best = {r["k"]: r for r in M.best_fit(M.fit_orders(packed, ("k",), orders, holdout=30), ("k",)).collect()}
-    assert set(best) == {"healthy", "noisy"}
+    status = {k: r["status"] for k, r in best.items()}
+    assert status == {"healthy": "ok", "noisy": "ok", "flat": "not_fitted", "short": "not_fitted"}
     alone = M.fit_orders(_packed(spark, {"healthy": data["healthy"]})[1], ("k",), orders, holdout=30).collect()
     for r in alone:
         assert r["aic"] == pytest.approx(fits[("healthy", r["candidate"])]["aic"], rel=1e-9)
