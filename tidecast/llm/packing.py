@@ -29,6 +29,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Pieces of one length that one task numbers.
 NUMBERED_TOGETHER = 200_000
+# Bytes of token ids that a Python worker hands over at once.
+HANDED_OVER = 4_000_000
 
 
 def _complement(left: np.ndarray, gap: int, parts: int) -> tuple[int, ...] | None:
@@ -121,17 +123,23 @@ def token_pieces(
     unsigned 32-bit numbers. A NULL text counts as empty and gives the end mark alone.
     """
 
+    columns = ["id", "piece", "start", "length", "ids"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for key, text in zip(batch["id"].astype("Int64").to_numpy(object), batch["text"], strict=True):
                 ids = encoder.encode(text or "") + end
                 for start in range(0, len(ids) // 4, capacity):
                     part = ids[4 * start : 4 * (start + capacity)]
                     rows.append((key, start // capacity, start, len(part) // 4, part))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+                size += len(ids)
+                if size > HANDED_OVER:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     ship_code(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
@@ -161,19 +169,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     numbered = pieces.withColumn("_rank", F.row_number().over(within) - 1).join(sizes, ["length", "_part"])
     numbered = numbered.withColumn("_rank", F.col("_rank") + F.col("_before")).drop("_part", "_before")
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sequence, offset = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            ranks = batch.pop("_rank").to_numpy()
-            for length, rows in batch.groupby("length").indices.items():
-                runs = places[length]
-                run = np.searchsorted(runs[:, 0], ranks[rows], "right") - 1
-                sequence[rows] = runs[run, 1] + ranks[rows] - runs[run, 0]
-                offset[rows] = runs[run, 2]
-            yield batch.assign(sequence_id=sequence, offset=offset)
-
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.drop("_rank").schema.fields]
-    return numbered.mapInPandas(place, ", ".join([*columns, "sequence_id long", "offset long"]))
+    def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        ranks = ranks.to_numpy()
+        sequence, offset = np.zeros(len(ranks), np.int64), np.zeros(len(ranks), np.int64)
+        for length, rows in lengths.groupby(lengths).indices.items():
+            runs = places[length]
+            run = np.searchsorted(runs[:, 0], ranks[rows], "right") - 1
+            sequence[rows] = runs[run, 1] + ranks[rows] - runs[run, 0]
+            offset[rows] = runs[run, 2]
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    # Only lengths and numbers go through Python; the pieces themselves stay in Spark.
+    placed = numbered.withColumn("_place", F.pandas_udf(place, "sequence_id long, offset long")("length", "_rank"))
+    return placed.select(*[c for c in numbered.columns if c != "_rank"], "_place.*")
 
 
 def pack_documents(

@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 # Encoded words that one Python worker remembers; the store is emptied beyond it.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 # Stands for the end of a word while words are merged. Words that hold it go another way.
 _END = "\0"
