@@ -169,19 +169,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     numbered = pieces.withColumn("_rank", F.row_number().over(within) - 1).join(sizes, ["length", "_part"])
     numbered = numbered.withColumn("_rank", F.col("_rank") + F.col("_before")).drop("_part", "_before")
 
-    def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
-        ranks = ranks.to_numpy()
-        sequence, offset = np.zeros(len(ranks), np.int64), np.zeros(len(ranks), np.int64)
-        for length, rows in lengths.groupby(lengths).indices.items():
-            runs = places[length]
-            run = np.searchsorted(runs[:, 0], ranks[rows], "right") - 1
-            sequence[rows] = runs[run, 1] + ranks[rows] - runs[run, 0]
-            offset[rows] = runs[run, 2]
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
-
-    # Only lengths and numbers go through Python; the pieces themselves stay in Spark.
-    placed = numbered.withColumn("_place", F.pandas_udf(place, "sequence_id long, offset long")("length", "_rank"))
-    return placed.select(*[c for c in numbered.columns if c != "_rank"], "_place.*")
+    # At most one row per length, so its size is bounded by the capacity.
+    runs = [(length, found.tolist()) for length, found in places.items()]
+    runs = pieces.sparkSession.createDataFrame(runs, "length long, _runs array<array<long>>")
+    numbered = numbered.join(F.broadcast(runs), "length")
+    run = F.element_at(F.filter("_runs", lambda r: r[0] <= F.col("_rank")), -1)
+    placed = numbered.withColumn("_run", run)
+    return placed.select(
+        *pieces.drop("_part").columns,
+        (F.col("_run")[1] + F.col("_rank") - F.col("_run")[0]).alias("sequence_id"),
+        F.col("_run")[2].alias("offset"),
+    )
 
 
 def pack_documents(
