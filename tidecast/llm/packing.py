@@ -8,12 +8,14 @@ a sequence has tokens, however large the corpus is:
    the gap exactly is used as often as all of its lengths are available.
 2. Best fit: what has no exact complement goes, longest first, where it leaves the least room.
 
-The plan says how many sequences hold which lengths. Spark numbers the pieces within each
-length and turns a piece's number into its place.
+The plan says how many sequences hold which lengths. Pieces are numbered within each length:
+every task numbers its own while it makes them, and the counts of the tasks before it are
+added. A piece's number gives its place, so token ids never move between machines.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +29,8 @@ from tidecast.session import ship_code
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-# Pieces of one length that one task numbers.
-NUMBERED_TOGETHER = 200_000
+# Most counts of pieces, per task and length, that are sent to every executor: about 20 MB.
+SENT_COUNTS = 500_000
 # Bytes of token ids that a Python worker hands over at once.
 HANDED_OVER = 4_000_000
 
@@ -119,22 +121,26 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize whole texts, end each with the id 0 and cut only those longer than ``capacity``.
 
-    Returns ``(id, piece, start, length, ids)`` per piece; ``ids`` holds little-endian
-    unsigned 32-bit numbers. A NULL text counts as empty and gives the end mark alone.
+    Returns ``(id, piece, start, length, nth, ids)`` per piece; ``ids`` holds little-endian
+    unsigned 32-bit numbers, ``nth`` counts the pieces of equal length that the same task made
+    before. A NULL text counts as empty and gives the end mark alone.
     """
 
-    columns = ["id", "piece", "start", "length", "ids"]
+    columns = ["id", "piece", "start", "length", "nth", "ids"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        made: Counter[int] = Counter()
         for batch in batches:
             rows, size = [], 0
             for key, text in zip(batch["id"].astype("Int64").to_numpy(object), batch["text"], strict=True):
                 ids = encoder.encode(text or "") + end
                 for start in range(0, len(ids) // 4, capacity):
                     part = ids[4 * start : 4 * (start + capacity)]
-                    rows.append((key, start // capacity, start, len(part) // 4, part))
+                    length = len(part) // 4
+                    rows.append((key, start // capacity, start, length, made[length], part))
+                    made[length] += 1
                 size += len(ids)
                 if size > HANDED_OVER:
                     yield pd.DataFrame(rows, columns=columns)
@@ -143,31 +149,28 @@ def token_pieces(
 
     ship_code(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, "id long, piece int, start long, length long, ids binary"
+        run, "id long, piece int, start long, length long, nth long, ids binary"
     )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every row of ``pieces`` a ``sequence_id`` and an ``offset`` in that sequence.
 
-    ``pieces`` needs a ``length`` from 1 to ``capacity``; its other columns are carried.
+    ``pieces`` comes from ``token_pieces``: ``length`` is from 1 to ``capacity``, and ``nth``
+    numbers the pieces of one length in a partition from 0. Other columns are carried.
     Sequences are gapless from offset 0 and never longer than ``capacity``. Equal rows are
     packed one by one.
     """
-    pieces = stored(pieces, "pieces")
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    pieces = stored(pieces.withColumn("_part", F.spark_partition_id()), "pieces")
+    made = stored(pieces.groupBy("length", "_part").agg(F.count("*").alias("n")), "piece-counts")
+    counts = {r["length"]: r["n"] for r in made.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = _places(plan_sequences(counts, capacity))
 
-    # One length may hold most pieces, so each length is numbered in parts.
-    parts = 1 + max(counts.values(), default=0) // NUMBERED_TOGETHER
-    keys = [F.col(c) for c in pieces.columns]
-    pieces = pieces.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts)))
-    sizes = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("length", "_part").orderBy(*[c for c in pieces.columns if c not in ("length", "_part")])
-    numbered = pieces.withColumn("_rank", F.row_number().over(within) - 1).join(sizes, ["length", "_part"])
-    numbered = numbered.withColumn("_rank", F.col("_rank") + F.col("_before")).drop("_part", "_before")
+    earlier = made.select("length", "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    if made.count() <= SENT_COUNTS:
+        earlier = F.broadcast(earlier)
+    numbered = pieces.join(earlier, ["length", "_part"]).withColumn("_rank", F.col("_before") + F.col("nth"))
 
     # At most one row per length, so its size is bounded by the capacity.
     runs = [(length, found.tolist()) for length, found in places.items()]
@@ -176,7 +179,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     run = F.element_at(F.filter("_runs", lambda r: r[0] <= F.col("_rank")), -1)
     placed = numbered.withColumn("_run", run)
     return placed.select(
-        *pieces.drop("_part").columns,
+        *pieces.drop("_part", "nth").columns,
         (F.col("_run")[1] + F.col("_rank") - F.col("_run")[0]).alias("sequence_id"),
         F.col("_run")[2].alias("offset"),
     )
