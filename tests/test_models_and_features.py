@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tidecast.operators import features as X
 from tidecast.operators import trees as T
 from tidecast.operators.quantiles import exact_quantiles
-from tidecast.operators.series import SeriesSpec
+from tidecast.operators.series import SeriesSpec, store_daily_rollup
 from tidecast.plans import features as feature_plans
 from tidecast.plans import profiles, sku
+from tidecast.plans import trees as tree_plans
 from tidecast.sources import read_store_daily, read_table
 
 SPEC = SeriesSpec(("StoreID",), "Date", "y")
@@ -116,6 +117,54 @@ def test_walk_forward_windows_and_baseline(spark):
     assert len(avg) == 2
 
 
+def test_daily_predictions_reproduce_the_leaderboard(spark, sf0001):
+    daily = tree_plans.pooled_boosting_predictions(spark, sf0001, trees=5).collect()
+    board = tree_plans.pooled_boosting_holdout(spark, sf0001, trees=5).collect()
+    assert len({r["Date"] for r in daily}) == 90
+    sold = {(r["StoreID"], r["Date"]): r["StoreNetSales"] for r in store_daily_rollup(read_store_daily(spark, sf0001)).collect()}
+    assert all(r["StoreNetSales"] == sold[r["StoreID"], r["Date"]] for r in daily)
+    for row in board:
+        errors = [
+            abs(r["StoreNetSales"] - r["yhat"])
+            for r in daily
+            if (r["StoreID"], r["model"]) == (row["StoreID"], row["model"])
+        ]
+        assert row["mae"] == pytest.approx(np.mean(errors), rel=1e-9)
+    assert {r["model"] for r in board} == {T.BOOSTING, T.SEASONAL}
+
+
+def test_recursive_backtest_uses_nothing_after_its_start(spark):
+    panel = _panel(spark, stores=2, days=150)
+    last = dt.date(2022, 1, 3) + dt.timedelta(days=149)
+    starts = last - dt.timedelta(days=29)
+    later = F.col("Date") >= starts
+    changed = panel
+    for c in ("y", *X.DRIVERS):
+        changed = changed.withColumn(c, F.when(later, F.col(c) * 3 + 7).otherwise(F.col(c)))
+
+    def forecasts(rows):
+        found = T.recursive_backtest(X.feature_table(rows, SPEC), rows, SPEC, T.boosting("y", trees=5))
+        return {(r["StoreID"], r["Date"], r["model"]): r for r in found.collect()}
+
+    base, other = forecasts(panel), forecasts(changed)
+    assert len(base) == 2 * 30 * 2 and base.keys() == other.keys()
+    assert min(day for _, day, _ in base) == starts
+    sold = {(r["StoreID"], r["Date"]): r["y"] for r in panel.collect()}
+    for (store, day, model), row in base.items():
+        assert row["yhat"] == pytest.approx(other[store, day, model]["yhat"], rel=1e-9)
+        assert row["y"] == sold[store, day] != other[store, day, model]["y"]
+        if model == T.SEASONAL:
+            same_weekday = day - dt.timedelta(days=7 * ((day - starts).days // 7 + 1))
+            assert row["yhat"] == sold[store, same_weekday]
+
+
+def test_store_forecasts_cover_the_next_thirty_days(spark, sf0001):
+    found = tree_plans.store_recursive_forecast(spark, sf0001, trees=3).collect()
+    ends = {r["StoreID"]: r["d"] for r in tree_plans.store_features(spark, sf0001).groupBy("StoreID").agg(F.max("Date").alias("d")).collect()}
+    expected = {(store, end + dt.timedelta(days=i)) for store, end in ends.items() for i in range(1, 31)}
+    assert {(r["StoreID"], r["Date"]) for r in found} == expected and len(found) == len(expected)
+
+
 def test_exact_quantiles_match_numpy_including_hot_values(spark):
     rng = np.random.default_rng(3)
     vals = list(rng.normal(size=3000)) + [0.0] * 1500  # a value holding a third of the rows

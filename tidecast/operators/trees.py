@@ -75,7 +75,10 @@ def boosting(target: str, trees: int = 100, depth: int = 3, seed: int = 42, step
 
 def fit(train: DataFrame, estimator, features: tuple[str, ...] = FEATURES) -> PipelineModel:
     """Assemble ``features`` into a vector and fit ``estimator``. The training rows
-    are cached for the many passes tree learning makes and released afterwards."""
+    are cached for the many passes tree learning makes and released afterwards. With a
+    checkpoint folder, boosting saves its state every few trees, so a lost executor
+    does not replay all of them."""
+    checkpoint_dir(train.sparkSession)
     cached = train.persist()
     try:
         assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
@@ -125,34 +128,43 @@ def holdout_by_dates(rows: DataFrame, time: str = "Date", test_days: int = 90) -
     return rows.withColumn("is_test", F.col(time) >= last_dates_cut(rows, time, test_days))
 
 
-def score_long(scored: DataFrame, keys: tuple[str, ...], y: str, models: dict[str, str]) -> DataFrame:
-    """``(keys, model, mae, rmse, mape_pct, rank)`` from prediction columns, on the
-    test rows where every model has a prediction."""
-    complete = scored.dropna(subset=[y, *models.values()])
-    pairs = [x for name, col in models.items() for x in (F.lit(name), F.col(col))]
-    long = complete.select(*keys, F.col(y).alias("_y"), F.explode(F.create_map(*pairs)).alias("model", "yhat"))
-    scores = long.groupBy(*keys, "model").agg(*error_metrics("_y", "yhat"))
-    return rank_by_mae(scores, keys).select(*keys, "model", "mae", "rmse", "mape_pct", "rank")
+def score(predictions: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """``(keys, model, mae, rmse, mape_pct, rank)`` from rows of ``(keys, model, value, yhat)``."""
+    scores = predictions.groupBy(*spec.keys, "model").agg(*error_metrics(spec.value, "yhat"))
+    return rank_by_mae(scores, spec.keys).select(*spec.keys, "model", "mae", "rmse", "mape_pct", "rank")
 
 
-def holdout_comparison(
+def holdout_predictions(
     features: DataFrame, spec: SeriesSpec, estimators: dict[str, object], test: str = "rows", test_size: int = 90
 ) -> tuple[DataFrame, dict[str, PipelineModel]]:
-    """Fit each estimator on the training rows and score it with seasonal naive on
-    the test rows. ``test`` is 'rows' (each series' last rows) or 'dates' (the
-    panel's last distinct dates)."""
+    """Fit each estimator on the training rows and predict the test rows, one step ahead.
+
+    Returns ``(keys, time, value, model, yhat)`` with seasonal naive as a further model, on
+    the test rows where every model has a prediction, and the fitted models. ``test`` is
+    'rows' (each series' last rows) or 'dates' (the panel's last distinct dates)."""
+    checkpoint_dir(features.sparkSession)
     rows = with_seasonal_naive(features, spec)
     rows = holdout_by_rows(rows, spec, test_size) if test == "rows" else holdout_by_dates(rows, spec.time, test_size)
-    rows = rows.persist()
+    rows = rows.checkpoint()
     train = rows.where(~F.col("is_test"))
-    test_rows = rows.where("is_test")
     with ThreadPoolExecutor(max_workers=max(1, len(estimators))) as pool:
         fitted = dict(zip(estimators, pool.map(lambda e: fit(train, e), estimators.values())))
-    scored = test_rows
+    scored = rows.where("is_test")
     for name, model in fitted.items():
         scored = predict(model, scored, f"_pred_{name}")
-    cols = {name: f"_pred_{name}" for name in fitted} | {SEASONAL: SEASONAL}
-    return score_long(scored, spec.keys, spec.value, cols), fitted
+    columns = {name: f"_pred_{name}" for name in fitted} | {SEASONAL: SEASONAL}
+    pairs = [x for name, col in columns.items() for x in (F.lit(name), F.col(col))]
+    complete = scored.dropna(subset=[spec.value, *columns.values()])
+    long = complete.select(*spec.keys, spec.time, spec.value, F.explode(F.create_map(*pairs)).alias("model", "yhat"))
+    return long, fitted
+
+
+def holdout_comparison(
+    features: DataFrame, spec: SeriesSpec, estimators: dict[str, object], test: str = "rows", test_size: int = 90
+) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """The errors of ``holdout_predictions`` per series and model, and the fitted models."""
+    predictions, fitted = holdout_predictions(features, spec, estimators, test, test_size)
+    return score(predictions, spec), fitted
 
 
 # ---------------------------------------------------------------- walk-forward
@@ -315,3 +327,35 @@ def recursive_forecast(
     for p in preds[1:]:
         result = result.unionByName(p)
     return result.select(*spec.keys, spec.time, out)
+
+
+def repeated_week(history: DataFrame, spec: SeriesSpec, horizon: int = 30, out: str = "yhat") -> DataFrame:
+    """Seasonal naive without new data: the last seven values of ``history``, repeated for
+    ``horizon`` days. A series with fewer values gives no forecast."""
+    tails = last_rows(history, spec, 7, [spec.value]).where("n_rows >= 7")
+    days = tails.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"))
+    return days.select(
+        *spec.keys,
+        F.date_add("last_date", F.col("_step")).alias(spec.time),
+        F.get(spec.value, (F.col("_step") - 1) % 7).alias(out),
+    )
+
+
+def recursive_backtest(
+    features: DataFrame, history: DataFrame, spec: SeriesSpec, estimator, horizon: int = 30
+) -> DataFrame:
+    """Forecast the panel's last ``horizon`` dates from the day before them, and keep what
+    was sold beside it: ``(keys, time, value, model, yhat)``.
+
+    The model learns from, and starts at, rows before those dates only. The benchmark is
+    ``repeated_week`` from the same day. Days without a value or a forecast are left out."""
+    checkpoint_dir(features.sparkSession)
+    features, history = features.checkpoint(), history.select(*spec.keys, spec.time, spec.value).checkpoint()
+    starts = F.lit(features.select(last_dates_cut(features, spec.time, horizon).alias("d")).first()["d"])
+    known, past = features.where(F.col(spec.time) < starts), history.where(F.col(spec.time) < starts)
+    model = fit(known, estimator)
+    forecasts = recursive_forecast(known, past, spec, model, horizon).withColumn("model", F.lit(BOOSTING))
+    forecasts = forecasts.unionByName(repeated_week(past, spec, horizon).withColumn("model", F.lit(SEASONAL)))
+    actual = history.where((F.col(spec.time) >= starts) & F.col(spec.value).isNotNull())
+    found = actual.join(forecasts.where("yhat is not null"), [*spec.keys, spec.time])
+    return found.select(*spec.keys, spec.time, spec.value, "model", "yhat")
