@@ -54,6 +54,25 @@ def test_vanishing_regressor_is_reported_missing():
     assert fit.status == "ok" and fit.params["DOW_3"] is None
 
 
+def test_search_that_stops_early_is_reported_and_still_forecasts():
+    y = _ar1(300, 0.6, 6)
+    fit = fit_css(y, Order(2, 0, 2), max_iter=1)
+    assert fit.status == "not_converged"
+    assert np.isfinite(forecast(y, fit, 5)).all()
+    assert fit_css(y, Order(1, 0, 0)).status == "ok"
+
+
+def test_vanishing_regressor_is_null_in_the_fits_of_many_series(spark):
+    y = np.cumsum(np.random.default_rng(5).normal(size=170))
+    rows = [("a", dt.date(2024, 1, 1) + dt.timedelta(i), float(v), float(i % 7 == 3)) for i, v in enumerate(y)]
+    df = spark.createDataFrame(rows, "k string, Date date, y double, DOW_3 double")
+    packed = M.pack_series(df, ("k",), "Date", "y", ("DOW_3",))
+    fits = M.fit_orders(packed, ("k",), [Order(1, 0, 0, 0, 1, 0, 7)], holdout=30, exog=("DOW_3",))
+    assert "DOW_3" in (params := fits.first()["params"]) and params["DOW_3"] is None
+    assert "DOW_3" not in {r["term"] for r in M.top_coefficients(fits, ("k",)).collect()}
+    assert M.forecast_holdout(packed, fits, ("k",), holdout=30, exog=("DOW_3",)).where("yhat is not null").count() == 30
+
+
 def test_fft_and_recursive_errors_agree():
     rng = np.random.default_rng(6)
     w = rng.normal(size=500)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tidecast.functions.metrics import error_metrics
 from tidecast.operators.baselines import rank_by_mae
-from tidecast.operators.sarima_kernel import Fit, Order, fit_css, forecast, grid
+from tidecast.operators.sarima_kernel import USABLE, Fit, Order, fit_css, forecast, grid
 from tidecast.session import ship_code
 
 DEFAULT_ORDER = Order(2, 0, 2, 1, 1, 1, 7)
@@ -103,7 +103,9 @@ def fit_orders(
     tasks: int | None = None,
 ) -> DataFrame:
     """Fit every order to the training part (all but the last ``holdout`` rows) of
-    every packed series. One output row per (series, candidate)."""
+    every packed series. One output row per (series, candidate). Status 'not_converged'
+    marks parameters of a search that stopped early; regressors that vanish after
+    differencing have NULL in ``params``."""
     spark = packed.sparkSession
     ship_code(spark)
     exog_names = list(exog)
@@ -131,7 +133,7 @@ def fit_orders(
                     sigma2=fit.sigma2,
                     n_obs=fit.n_obs,
                     start=fit.start,
-                    params={k: v for k, v in fit.params.items() if v is not None} if fit.status == "ok" else None,
+                    params=fit.params if fit.status in USABLE else None,
                 )
                 out.append(rec)
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
@@ -144,7 +146,7 @@ def best_fit(fits: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The lowest-AIC successful candidate per series (earliest candidate on ties),
     with the number of candidates tried and fitted. A series that no candidate fits keeps
     its row, with status 'not_fitted' and no model."""
-    ok = F.col("status") == "ok"
+    ok = F.col("status").isin(*USABLE)
     fields = [f.name for f in FIT_FIELDS]
     agg = fits.groupBy(*keys).agg(
         F.min_by(F.struct(*fields), F.when(ok, F.struct("aic", "candidate"))).alias("_b"),
@@ -183,7 +185,7 @@ def forecast_holdout(
     fit_cols = ["model", *ORDER_COLS, "status", "aic", "sigma2", "n_obs", "start", "params"]
     if not keys:
         raise ValueError("forecast_holdout needs series keys; give a single series a constant key column")
-    joined = packed.join(fits.where("status = 'ok'").select(*keys, *fit_cols), list(keys))
+    joined = packed.join(fits.where(F.col("status").isin(*USABLE)).select(*keys, *fit_cols), list(keys))
     if future_exog is not None:
         joined = joined.join(future_exog.select(*keys, F.col("_x").alias("_fx")), list(keys))
     key_fields = _key_fields(packed, keys)
@@ -242,7 +244,7 @@ def compare_with_seasonal_naive(
 def top_coefficients(fits: DataFrame, keys: tuple[str, ...], k: int = 15) -> DataFrame:
     """Every fitted parameter (regressors, AR and MA terms and the error variance)
     ranked by absolute size per series, sign kept; the ``k`` largest."""
-    terms = fits.where(F.col("status") == "ok").select(*keys, F.explode("params").alias("term", "estimate"))
+    terms = fits.select(*keys, F.explode("params").alias("term", "estimate")).where("estimate is not null")
     w = Window.partitionBy(*keys).orderBy(F.abs("estimate").desc(), F.col("term"))
     ranked = terms.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k)

@@ -172,6 +172,11 @@ def _ma_deconvolve(r: np.ndarray, b: np.ndarray, tol: float = 1e-15, max_fft: in
     return out[:, :length]
 
 
+# Statuses of fits that have parameters. Those of 'not_converged' are where the search
+# for the smallest error stopped, not where it ended.
+USABLE = ("ok", "not_converged")
+
+
 @dataclass
 class Fit:
     order: Order
@@ -269,6 +274,7 @@ def _fit_css(
         return Fit(order, "failed", empty, start=start)
     lam = 1e-3
     it = 0
+    converged = k == 0
     for it in range(1, max_iter + 1):
         if k == 0:
             break
@@ -294,6 +300,7 @@ def _fit_css(
                 break
             lam *= 4.0
         if not improved or rel < 1e-10:
+            converged = True
             break
     if not math.isfinite(ssr) or not np.all(np.isfinite(theta)):
         return Fit(order, "failed", empty, start=start)
@@ -309,13 +316,14 @@ def _fit_css(
     full_beta = np.zeros(len(exog_names))
     for j, bv in zip(keep, beta):
         full_beta[j] = bv
-    return Fit(order, "ok", params, aic, sigma2, n_eff, it, start, full_beta, arma)
+    status = "ok" if converged else "not_converged"
+    return Fit(order, status, params, aic, sigma2, n_eff, it, start, full_beta, arma)
 
 
 def forecast(y: np.ndarray, fit: Fit, steps: int, x: np.ndarray | None = None, x_future: np.ndarray | None = None) -> np.ndarray:
     """``steps`` forecasts from the end of ``y`` with future errors zero, integrated
     back through the differencing; regressors enter through ``x_future``."""
-    if fit.status != "ok":
+    if fit.status not in USABLE:
         return np.full(steps, np.nan)
     order = fit.order
     y = np.asarray(y, dtype="float64")
