@@ -136,6 +136,24 @@ def test_restated_benchmark_questions_are_found(spark):
     assert {(r["doc_id"], r["item_id"], r["restated"]) for r in found} == {(1, 7, False), (2, 7, True)}
 
 
+def _leaks(spark, texts: list[str], items: list[str]) -> set[tuple]:
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_leaks(_table(spark, list(enumerate(texts))), benchmark).collect()
+    return {(r["doc_id"], r["item_id"], r["restated"]) for r in found}
+
+
+def test_benchmark_items_of_mostly_numbers_and_short_ones_are_found(spark):
+    items = ["A train travels 60 km in 2 hours", "What is 48 + 27?", "Paris"]
+    texts = [
+        "We read: A train travels 60 km in 2 hours. How fast is it?",
+        "We read: A train travels 90 km in 3 hours. How fast is it?",
+        "They ask what is 48+27? 75, of course, as in Paris.",
+        "They ask what is 48 - 27? And what is 48 + 28?",
+        "A train travels through the night in 2 hours",
+    ]
+    assert _leaks(spark, texts, items) == {(0, 0, False), (1, 0, True), (2, 1, False)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder with vocabulary files")
 def test_edited_counts_equal_counts_of_the_new_text(spark):
     texts = {1: " ".join(_words(1, 2000)), 2: "short text", 3: "", 4: None, 5: "x" * 1500}

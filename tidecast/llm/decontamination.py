@@ -2,27 +2,30 @@
 
 Texts become templates: small letters, no punctuation, and a typed placeholder for each
 number, name and unit of measure. Windows of template words are hash-joined between
-documents and benchmark. Where windows of a document and an item meet, their placeholders
+documents and benchmark; a window of mostly placeholders is joined together with the words
+beside it. Items too short for that are looked up whole, with their own values. Where windows of a document and an item meet, their placeholders
 must agree: one value of the item always stands where the document has one and the same
 value. Chance matches of templates fail this; a question with exchanged values passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm.shingles import text_bytes, windows, word_bounds, word_hashes
+from tidecast.llm.shingles import range_hashes, text_bytes, word_bounds, word_hashes
 from tidecast.llm.tables import read_corpus, stored
 from tidecast.session import ship_code
 
 WINDOW_WORDS = 5
-# Words of a window that must be no placeholders.
+# Words that must be no placeholders in a window and what is compared beside it.
 PLAIN_WORDS = 3
+# Items of fewer written words are looked up nowhere: a single word is no question.
+SHORTEST_ITEM = 2
 # An item leaks when this share of its words, or this many of them, are in shared windows.
 LEAKED_SHARE = 0.8
 LEAKED_WORDS = 13
@@ -40,6 +43,7 @@ _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _LOWER = (_BYTES >= 97) & (_BYTES <= 122)
 _SEPARATES = ~(_DIGIT | _UPPER | _LOWER | (_BYTES >= 128))
 _ENDS_SENTENCE = np.isin(_BYTES, [ord(c) for c in '.!?:;"\n'])
+_WHITE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 
@@ -82,13 +86,45 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray]:
     return words[single], np.add.reduceat(values, np.flatnonzero(single))
 
 
-def template_windows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the windows of a text's template, where they start, and the word values."""
-    words, values = template(text)
-    found = windows(words, WINDOW_WORDS)
-    plain = np.concatenate(([0], np.cumsum(words > _UNIT)))
-    at = np.flatnonzero(plain[WINDOW_WORDS:] - plain[:-WINDOW_WORDS] >= PLAIN_WORDS) if len(found) else np.arange(0)
-    return found[at], at, values
+def template_windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows of a template, and where the windows start.
+
+    A window with too few plain words is hashed with the words after it, and again with
+    those before it, up to the plain word that makes them enough.
+    """
+    at = np.arange(max(0, len(words) - WINDOW_WORDS + 1))
+    plain = np.flatnonzero(words > _UNIT)
+    if not len(at) or len(plain) < PLAIN_WORDS:
+        return np.empty(0, np.uint64), at[:0]
+    before = np.concatenate(([0], np.cumsum(words > _UNIT)))
+    last = before[at] + PLAIN_WORDS - 1
+    ahead = last < len(plain)
+    ends = np.maximum(at[ahead] + WINDOW_WORDS, plain[last[ahead]] + 1)
+    first = before[at + WINDOW_WORDS] - PLAIN_WORDS
+    back = (first >= 0) & (plain[np.maximum(first, 0)] < at)
+    starts = np.concatenate((at[ahead], plain[first[back]]))
+    ends = np.concatenate((ends, at[back] + WINDOW_WORDS))
+    return range_hashes(words, starts, ends), np.concatenate((at[ahead], at[back]))
+
+
+def written_words(text: str) -> np.ndarray:
+    """Hashes of the words of a text, each followed by the sign between it and the next if
+    both are numbers, else by 0: 48 + 27 and 48 - 27 differ."""
+    raw = text_bytes(text)
+    starts, ends = word_bounds(raw, _SEPARATES)
+    out = np.zeros(2 * len(starts), np.uint64)
+    if len(starts):
+        out[::2] = word_hashes(raw, starts, ends)
+        number = _DIGIT[raw[starts]]
+        solid = np.maximum.accumulate(np.where(_WHITE[raw], 0, np.arange(len(raw))))[starts[1:] - 1]
+        out[1:-1:2] = np.where(number[1:] & number[:-1] & (solid >= ends[:-1]), raw[solid], 0)
+    return out
+
+
+def whole_windows(written: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words of ``written_words``."""
+    starts = np.arange(0, len(written) - 2 * size + 1, 2)
+    return range_hashes(written, starts, starts + 2 * size - 1)
 
 
 def _slots(words: np.ndarray, values: np.ndarray, at: int) -> list[int]:
@@ -97,26 +133,45 @@ def _slots(words: np.ndarray, values: np.ndarray, at: int) -> list[int]:
     return values[window][words[window] <= _UNIT].view(np.int64).tolist()
 
 
-_WINDOWS = "id long, at int, word_count int, window long, slots array<long>"
+_WINDOWS = "id long, at int, size int, word_count int, window long, slots array<long>"
+
+
+def _item_windows(text: str) -> list[tuple]:
+    words, values = template(text)
+    found, at = template_windows(words)
+    if len(found):
+        slots = [_slots(words, values, i) for i in at]
+        return [(i, WINDOW_WORDS, len(words), w, s) for i, w, s in zip(at, found.view(np.int64), slots, strict=True)]
+    written = written_words(text)
+    size = len(written) // 2
+    return [(0, size, size, whole_windows(written, size).view(np.int64)[0], [])] if size >= SHORTEST_ITEM else []
+
+
+def _document_windows(text: str, bitmap: np.ndarray, sizes: list[int]) -> list[tuple]:
+    """The windows of a text that ``bitmap`` has, and its runs of ``sizes`` words."""
+
+    def known(found: np.ndarray) -> np.ndarray:
+        bit = found >> np.uint64(64 - BITMAP_BITS)
+        return np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+
+    words, values = template(text)
+    found, at = template_windows(words)
+    hit = known(found)
+    rows = [(at[i], WINDOW_WORDS, len(words), found[i].view(np.int64), _slots(words, values, at[i])) for i in hit]
+    written = written_words(text) if sizes else None
+    for size in sizes:
+        found = whole_windows(written, size)
+        rows += [(i, size, len(words), found[i].view(np.int64), []) for i in known(found)]
+    return rows
 
 
-def _window_rows(texts: DataFrame, bitmap: np.ndarray | None) -> DataFrame:
-    """One row per template window of ``texts(id, text)``, only those in ``bitmap`` if given."""
+def _window_rows(texts: DataFrame, windows_of: Callable[[str], list[tuple]]) -> DataFrame:
+    """One row for each of the windows of ``texts(id, text)``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["id"], batch["text"], strict=True):
-                found, at, values = template_windows(text)
-                if bitmap is not None:
-                    bit = found >> np.uint64(64 - BITMAP_BITS)
-                    hit = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                    found, at = found[hit], at[hit]
-                if len(found):
-                    words, values = template(text)
-                    slots = [_slots(words, values, i) for i in at]
-                    rows += zip([key] * len(at), at, [len(words)] * len(at), found.view(np.int64), slots, strict=True)
-            yield pd.DataFrame(rows, columns=["id", "at", "word_count", "window", "slots"])
+            rows = [(k, *row) for k, text in zip(batch["id"], batch["text"], strict=True) for row in windows_of(text)]
+            yield pd.DataFrame(rows, columns=["id", "at", "size", "word_count", "window", "slots"])
 
     ship_code(texts.sparkSession)
     return texts.filter("id is not null and text is not null").mapInPandas(run, _WINDOWS)
@@ -134,9 +189,10 @@ def _bitmap(windows_of_items: DataFrame) -> np.ndarray:
     return out
 
 
-def _covered(starts: Column) -> Column:
-    """How many words the windows at ``starts`` cover."""
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1)))))
+def _covered(windows: Column) -> Column:
+    """How many words of the item ``windows(at, size)`` cover."""
+    words = F.transform(windows, lambda w: F.sequence(w["at"], w["at"] + w["size"] - 1))
+    return F.size(F.array_distinct(F.flatten(words)))
 
 
 def benchmark_leaks(
@@ -146,14 +202,17 @@ def benchmark_leaks(
 
     Returns ``(doc_id, item_id, covered_words, item_words, restated)``; ``restated`` tells
     that placeholders hold other values than in the benchmark. Clean documents have no row.
-    NULL and empty texts, and items of fewer than five words, match nothing. Repeated rows
+    NULL and empty texts, and items of a single word, match nothing. Items without a window,
+    such as short sums, must stand in the document with their own values. Repeated rows
     count once. ``benchmark`` has its text in ``text``; other columns are ignored.
     """
-    items = _window_rows(benchmark.select(F.col(item_col).cast("long").alias("id"), "text"), None)
+    items = _window_rows(benchmark.select(F.col(item_col).cast("long").alias("id"), "text"), _item_windows)
     items = stored(items.distinct(), "benchmark-windows")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = _window_rows(texts, _bitmap(items))
-    item = items.select("window", F.col("id").alias("item_id"), "at", "word_count", F.col("slots").alias("of_item"))
+    bitmap = _bitmap(items)
+    sizes = [r["size"] for r in items.filter("size = word_count and at = 0").select("size").distinct().collect()]
+    found = _window_rows(texts, lambda text: _document_windows(text, bitmap, sizes))
+    item = items.select("window", F.col("id").alias("item_id"), "at", "size", "word_count", F.col("slots").alias("of_item"))
     met = found.select("window", F.col("id").alias("doc_id"), "slots").join(item, "window")
     met = stored(met.distinct(), "benchmark-hits")
 
@@ -165,9 +224,9 @@ def benchmark_leaks(
         F.bool_or(F.col("low") != F.col("high")).alias("clash"),
         F.bool_or(F.col("low") != F.col("of_item")).alias("restated"),
     )
-    verbatim = F.when(F.col("slots") == F.col("of_item"), F.col("at"))
+    verbatim = F.when(F.col("slots") == F.col("of_item"), F.struct("at", "size"))
     pairs = met.groupBy("doc_id", "item_id").agg(
-        _covered(F.collect_set("at")).alias("covered_words"),
+        _covered(F.collect_set(F.struct("at", "size"))).alias("covered_words"),
         _covered(F.collect_set(verbatim)).alias("verbatim_words"),
         F.max("word_count").alias("item_words"),
     )

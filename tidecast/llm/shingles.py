@@ -38,12 +38,17 @@ def word_bounds(raw: np.ndarray, separates: np.ndarray = _IS_SPACE) -> tuple[np.
     return edges[::2], edges[1::2]
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of ``values``, in the same time for long and short ones."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
+    h = (sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(values))[starts]
+    return (h ^ (h >> np.uint64(29))) * MIX
+
+
 def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, the same for A-Z and a-z."""
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_VALUES[raw] * powers(_BASE, len(raw)), out=sums[1:])
-    h = (sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(raw))[starts]
-    return (h ^ (h >> np.uint64(29))) * MIX
+    return range_hashes(_VALUES[raw], starts, ends)
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
