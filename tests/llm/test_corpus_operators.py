@@ -154,6 +154,17 @@ def test_benchmark_items_of_mostly_numbers_and_short_ones_are_found(spark):
     assert _leaks(spark, texts, items) == {(0, 0, False), (1, 0, True), (2, 1, False)}
 
 
+def test_restated_questions_that_repeat_themselves_are_found(spark):
+    apples = "Then Anna has {} red apples and Ben has {} red apples and Carl has {} red apples"
+    coins = "A baker named Mary sells {} loaves every morning and keeps the other {} loaves for friends at home"
+    texts = [
+        "Text. " + apples.format(4, 6, 9) + ".",
+        "Text. " + coins.format(20, 3) + ". Other text. " + coins.format(50, 8) + ".",
+        "Text. " + coins.format(20, 3).replace("every", "on every single").replace("other", "last") + ".",
+    ]
+    assert _leaks(spark, texts, [apples.format(3, 5, 7), coins.format(16, 4)]) == {(0, 0, True), (1, 1, True), (2, 1, True)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder with vocabulary files")
 def test_edited_counts_equal_counts_of_the_new_text(spark):
     texts = {1: " ".join(_words(1, 2000)), 2: "short text", 3: "", 4: None, 5: "x" * 1500}

@@ -3,17 +3,19 @@
 Texts become templates: small letters, no punctuation, and a typed placeholder for each
 number, name and unit of measure. Windows of template words are hash-joined between
 documents and benchmark; a window of mostly placeholders is joined together with the words
-beside it. Items too short for that are looked up whole, with their own values. Where windows of a document and an item meet, their placeholders
-must agree: one value of the item always stands where the document has one and the same
-value. Chance matches of templates fail this; a question with exchanged values passes.
+beside it. Items too short for that are looked up whole, with their own values. Where windows of a document and an item meet in the same order, their
+placeholders must agree: within this passage, one value of the item always stands where the
+document has one and the same value. Chance matches of templates fail this; a question with exchanged values passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ SHORTEST_ITEM = 2
 # An item leaks when this share of its words, or this many of them, are in shared windows.
 LEAKED_SHARE = 0.8
 LEAKED_WORDS = 13
+# How many words a copied passage may gain or lose from one place to the next.
+SLACK = 10
 # Size of the bitmap that tells tasks which windows may be in the benchmark: 2 MB.
 BITMAP_BITS = 24
 
@@ -195,6 +199,83 @@ def _covered(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(words)))
 
 
+@dataclass
+class _Run:
+    """Windows that a document and an item share at one distance: where the first and the
+    last start in both, the item words covered, and the document's value for each item value."""
+
+    place: int
+    at: int
+    last_place: int
+    last_at: int
+    last_size: int
+    covered: int
+    values: dict[int, int]
+
+    def agrees(self, values: dict[int, int]) -> bool:
+        return all(self.values.get(of_item, value) == value for of_item, value in values.items())
+
+    def leads_to(self, other: _Run) -> bool:
+        """Whether ``other`` can go on with the same passage after a few words more or less."""
+        step, item_step = other.place - self.last_place, other.at - self.last_at
+        return step > 0 and item_step > 0 and abs(step - item_step) <= SLACK and self.agrees(other.values)
+
+
+def _runs(hits: list[dict]) -> list[_Run]:
+    runs: list[_Run] = []
+    for hit in sorted(hits, key=lambda h: (h["place"] - h["at"], h["place"])):
+        place, at, size = hit["place"], hit["at"], hit["size"]
+        slots = set(zip(hit["of_item"], hit["slots"], strict=True))
+        values = dict(slots)
+        if len(values) < len(slots):
+            continue
+        run = runs[-1] if runs else None
+        if run and run.place - run.at == place - at and run.agrees(values):
+            run.covered += min(size, at - run.last_at)
+            run.last_place, run.last_at = place, at
+            run.values.update(values)
+        else:
+            runs.append(_Run(place, at, place, at, size, size, values))
+    return runs
+
+
+def longest_passage(hits: list[dict]) -> tuple[int, bool]:
+    """How many item words the longest passage with agreeing placeholders covers, and whether
+    it is verbatim. ``hits`` are the windows that one document and one item share."""
+    best = (0, False)
+    passages: list[_Run] = []
+    for run in sorted(_runs(hits), key=lambda r: r.place):
+        longest = run
+        for before in passages:
+            if before.leads_to(run):
+                covered = before.covered + run.covered - max(0, before.last_at + before.last_size - run.at)
+                if covered > longest.covered:
+                    ends = (run.last_place, run.last_at, run.last_size)
+                    longest = _Run(before.place, before.at, *ends, covered, before.values | run.values)
+        passages.append(longest)
+        best = max(best, (longest.covered, all(k == v for k, v in longest.values.items())))
+    return best
+
+
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of a document and an item with a long enough passage."""
+    for batch in batches:
+        rows = []
+        for pair in batch.to_pylist():
+            hits, needed = pair.pop("hits"), pair.pop("needed")
+            covered, verbatim = longest_passage(hits)
+            if covered < needed:
+                covered, verbatim = longest_passage([h for h in hits if h["slots"] == h["of_item"]])
+            if covered >= needed:
+                rows.append(pair | {"covered_words": covered, "restated": not verbatim})
+        yield pa.RecordBatch.from_pylist(rows, _LEAKS)
+
+
+_LEAKS = pa.schema(
+    {"doc_id": pa.int64(), "item_id": pa.int64(), "covered_words": pa.int32(), "item_words": pa.int32(), "restated": pa.bool_()}
+)
+
+
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id"
 ) -> DataFrame:
@@ -213,29 +294,18 @@ def benchmark_leaks(
     sizes = [r["size"] for r in items.filter("size = word_count and at = 0").select("size").distinct().collect()]
     found = _window_rows(texts, lambda text: _document_windows(text, bitmap, sizes))
     item = items.select("window", F.col("id").alias("item_id"), "at", "size", "word_count", F.col("slots").alias("of_item"))
-    met = found.select("window", F.col("id").alias("doc_id"), "slots").join(item, "window")
-    met = stored(met.distinct(), "benchmark-hits")
+    met = found.select("window", F.col("id").alias("doc_id"), F.col("at").alias("place"), "slots").join(item, "window")
+    met = stored(met.drop("window").distinct(), "benchmark-hits")
 
-    slot = met.select("doc_id", "item_id", F.explode(F.arrays_zip("of_item", "slots")).alias("slot"))
-    values = slot.groupBy("doc_id", "item_id", "slot.of_item").agg(
-        F.min("slot.slots").alias("low"), F.max("slot.slots").alias("high")
-    )
-    values = values.groupBy("doc_id", "item_id").agg(
-        F.bool_or(F.col("low") != F.col("high")).alias("clash"),
-        F.bool_or(F.col("low") != F.col("of_item")).alias("restated"),
-    )
-    verbatim = F.when(F.col("slots") == F.col("of_item"), F.struct("at", "size"))
     pairs = met.groupBy("doc_id", "item_id").agg(
         _covered(F.collect_set(F.struct("at", "size"))).alias("covered_words"),
-        _covered(F.collect_set(verbatim)).alias("verbatim_words"),
         F.max("word_count").alias("item_words"),
+        F.collect_list(F.struct("place", "at", "size", "slots", "of_item")).alias("hits"),
     )
     needed = F.least(F.lit(LEAKED_WORDS), F.ceil(LEAKED_SHARE * F.col("item_words")))
+    # Most pairs share too few words wherever they stand.
     pairs = pairs.withColumn("needed", needed).filter("covered_words >= needed")
-    pairs = pairs.join(values, ["doc_id", "item_id"], "left")
-    return pairs.filter("clash is null or not clash or verbatim_words >= needed").select(
-        "doc_id", "item_id", "covered_words", "item_words", F.coalesce("restated", F.lit(False)).alias("restated")
-    )
+    return pairs.mapInArrow(_judged, "doc_id long, item_id long, covered_words int, item_words int, restated boolean")
 
 
 def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
