@@ -165,6 +165,12 @@ def test_restated_questions_that_repeat_themselves_are_found(spark):
     assert _leaks(spark, texts, [apples.format(3, 5, 7), coins.format(16, 4)]) == {(0, 0, True), (1, 1, True), (2, 1, True)}
 
 
+def test_common_phrases_far_apart_are_no_benchmark_leak(spark):
+    phrases = ["at the end of the day", "on the other hand it is", "in the middle of the night"]
+    item, text = (" ".join(f"{p} {' '.join(_words(seed + i, n))}" for i, p in enumerate(phrases)) for seed, n in ((50, 20), (60, 300)))
+    assert _leaks(spark, [text, f"{' '.join(_words(70, 300))} {item}"], [item]) == {(1, 0, False)}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder with vocabulary files")
 def test_edited_counts_equal_counts_of_the_new_text(spark):
     texts = {1: " ".join(_words(1, 2000)), 2: "short text", 3: "", 4: None, 5: "x" * 1500}

@@ -28,11 +28,11 @@ WINDOW_WORDS = 5
 PLAIN_WORDS = 3
 # Items of fewer written words are looked up nowhere: a single word is no question.
 SHORTEST_ITEM = 2
-# An item leaks when this share of its words, or this many of them, are in shared windows.
+# An item leaks when one passage shares this share of its words, or this many of them.
 LEAKED_SHARE = 0.8
 LEAKED_WORDS = 13
-# How many words a copied passage may gain or lose from one place to the next.
-SLACK = 10
+# A passage ends where more words than these in a row are not shared.
+LONGEST_GAP = 10
 # Size of the bitmap that tells tasks which windows may be in the benchmark: 2 MB.
 BITMAP_BITS = 24
 
@@ -216,9 +216,10 @@ class _Run:
         return all(self.values.get(of_item, value) == value for of_item, value in values.items())
 
     def leads_to(self, other: _Run) -> bool:
-        """Whether ``other`` can go on with the same passage after a few words more or less."""
+        """Whether ``other`` can go on with the same passage after a few other words."""
         step, item_step = other.place - self.last_place, other.at - self.last_at
-        return step > 0 and item_step > 0 and abs(step - item_step) <= SLACK and self.agrees(other.values)
+        near = step > 0 and item_step > 0 and max(step, item_step) <= self.last_size + LONGEST_GAP
+        return near and self.agrees(other.values)
 
 
 def _runs(hits: list[dict]) -> list[_Run]:
@@ -230,7 +231,8 @@ def _runs(hits: list[dict]) -> list[_Run]:
         if len(values) < len(slots):
             continue
         run = runs[-1] if runs else None
-        if run and run.place - run.at == place - at and run.agrees(values):
+        beside = run and run.place - run.at == place - at and place - run.last_place <= size + LONGEST_GAP
+        if beside and run.agrees(values):
             run.covered += min(size, at - run.last_at)
             run.last_place, run.last_at = place, at
             run.values.update(values)
@@ -245,6 +247,7 @@ def longest_passage(hits: list[dict]) -> tuple[int, bool]:
     best = (0, False)
     passages: list[_Run] = []
     for run in sorted(_runs(hits), key=lambda r: r.place):
+        passages = [p for p in passages if run.place - p.last_place <= p.last_size + LONGEST_GAP]
         longest = run
         for before in passages:
             if before.leads_to(run):
