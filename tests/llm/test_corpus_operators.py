@@ -195,3 +195,30 @@ def test_forest_tells_secrets_from_look_alikes(spark):
     rows = [(i, snippet(i)[0], "web") for i in range(1000, 1060)] + [(1, None, None), (2, "", "web")]
     found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), forest).collect()
     assert {r["doc_id"] for r in found} == {i for i in range(1000, 1060) if i % 2}
+
+
+def test_short_and_odd_credentials_are_candidates():
+    # Made-up credentials.
+    texts = {
+        "set DB_PASSWORD=hunter2, then go": ["hunter2"],
+        """{"password" : "p@ss w,rd!"}""": ["p@ss w,rd!"],
+        "api-key: qwertzuiopasdfghjklyx.": ["qwertzuiopasdfghjklyx"],
+        "see postgres://admin:s3c!r:t@db.local/main": ["s3c!r:t"],
+        "https://a.local/?token=ab.c&user=me": ["ab.c"],
+        "bare kQzWvBnMxLpRtYsDfG here": ["kQzWvBnMxLpRtYsDfG"],
+        "At 10:30 we met: http://a.local:80/x": [],
+    }
+    assert {t: [t[a:b] for a, b in secrets.candidate_spans(t)] for t in texts} == texts
+
+
+def test_forest_finds_short_passwords(spark):
+    def snippet(i: int) -> tuple:
+        # Made-up passwords.
+        value = "".join(random.Random(i).choices("abcdefgh23456789!$%", k=9))
+        return (f"log in with password: {value} here" if i % 2 else f"the password: {WORDS[i % 900]} is asked for", "web", i % 2)
+
+    forest = secrets.train_forest(spark.createDataFrame([snippet(i) for i in range(300)], "text string, source string, secret int"))
+    rows = [(i, *snippet(i)[:2]) for i in range(1000, 1060)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), forest).collect()
+    judged = {r["doc_id"] for r in found}
+    assert sum((i in judged) == bool(i % 2) for i in range(1000, 1060)) >= 57

@@ -1,6 +1,7 @@
 """Credentials left in texts: a random forest sorts real secrets from look-alikes.
 
-Long strings with a digit are candidates. The forest judges each by its length, how often
+Long strings, values assigned to names such as password or key, and credentials in URLs are
+candidates. The forest judges each by its length, how often
 it changes between kinds of characters, how much of it dictionary words cover, where the
 text comes from and the words before it. It learns from labelled findings.
 """
@@ -35,11 +36,32 @@ query report request response result return right script search section server s
 start state status store string style system table target template test text that this time title token tool type
 update upload user value version video view width with word work your""".split()
 
-_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}")
-_DIGIT = re.compile(r"[0-9]")
+_LONG = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{SHORTEST},}}")
+# A name, what may stand between it and its value, and the value with or without quotes.
+_NAME = re.compile(r"(?:pass|pwd|secret|token|key|credential)[\w-]*[\"'`\])]*\s*$", re.IGNORECASE)
+_SIGN = re.compile(r":=|=>|={1,3}|:(?!//)")
+_VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|((?:(?!&[\w-]+=)\S)+))""")
+_IN_URL = re.compile(r"://(?:[^\s/?#:@]*:)?([^\s/?#]+)@")
+# Characters before a value that may hold its name.
+NAME_REACH = 64
 _WORDS = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 _KIND = str.maketrans({c: k for k, cs in (("0", "0123456789"), ("A", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")) for c in cs})
-_NUMBERS = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "assigned", "quoted"]
+_NUMBERS = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "assigned", "quoted", "named", "in_url", "signs"]
+
+
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of a text start and end. A long string within an assigned value
+    is a candidate of its own."""
+    found = {m.span() for m in _LONG.finditer(text) if not m[0].isdigit()}
+    found.update(m.span(1) for m in _IN_URL.finditer(text))
+    for sign in _SIGN.finditer(text):
+        if _NAME.search(text[max(0, sign.start() - NAME_REACH) : sign.start()]) and (m := _VALUE.match(text, sign.end())):
+            start, end = m.span(m.lastindex)
+            if m.lastindex == 4:
+                # Punctuation of the sentence or the code around it, unless there is nothing else.
+                end = start + len(m[4].rstrip(".,;)]}\"'")) or end
+            found.add((start, end))
+    return sorted(found)
 
 
 def describe(text: str, start: int, end: int) -> tuple[list[float], list[str]]:
@@ -57,23 +79,24 @@ def describe(text: str, start: int, end: int) -> tuple[list[float], list[str]]:
         sum(map(len, _WORDS.findall(value.lower()))) / size,
         float(before.rstrip(" \"'")[-1:] in ("=", ":")),
         float(before[-1:] in ('"', "'")),
+        float(bool(_NAME.search(before.rstrip(" \t\"'`=:>")))),
+        float("://" in before.split(" ")[-1] and text[end : end + 1] == "@"),
+        sum(not c.isalnum() for c in value) / size,
     ]
     return numbers, [f"before:{w}" for w in re.findall(r"[a-z]+", before.lower())[-2:]]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row per candidate of every whole text: ``(doc_id, start, end, numbers, words)``.
-    Texts that are NULL or hold no long string with a digit give none."""
+    Texts that are NULL or hold no candidate give none."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, source, text in zip(batch["doc_id"], batch["source"], batch["text"], strict=True):
-                if _DIGIT.search(text):
-                    for m in _CANDIDATE.finditer(text):
-                        if _DIGIT.search(m[0]) and not m[0].isdigit():
-                            numbers, words = describe(text, *m.span())
-                            rows.append((key, *m.span(), numbers, [*words, f"source:{source}"]))
+                for start, end in candidate_spans(text):
+                    numbers, words = describe(text, start, end)
+                    rows.append((key, start, end, numbers, [*words, f"source:{source}"]))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "numbers", "words"])
 
     ship_code(docs.sparkSession)
