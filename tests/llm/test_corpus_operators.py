@@ -14,7 +14,7 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from tidecast.llm import personal_data, quality_rules, secrets, toxicity
+from tidecast.llm import deobfuscation, personal_data, quality_rules, secrets, toxicity
 from tidecast.llm.decontamination import benchmark_leaks
 from tidecast.llm.near_duplicates import near_duplicates
 from tidecast.llm.sharding import shard
@@ -110,6 +110,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert len(found) == 402 and sum(judged) >= 0.95 * len(judged)
 
 
+def test_signs_at_the_ends_of_a_word_can_be_letters(spark):
+    # Made-up disguises of harmless words.
+    docs = _table(spark, [(i, "the glass of an ass is idle on the grass and the idle ass has to pass") for i in range(20)])
+    trigrams = deobfuscation.letter_trigrams(docs, "text")
+    for written, word in {"a$$": "ass", "(a$$!!)": "ass", "@$$": "ass", "!dle": "idle", "gla$$,": "glass", "pass!": "pass"}.items():
+        assert word in deobfuscation.plain_words(written, trigrams), written
+    assert deobfuscation.plain_words("$100!", trigrams) == {"$100"}
+
+
 def test_shards_hold_every_row_in_equal_bytes(spark):
     rows = [(i, " ".join(_words(i, 5 + i % 40))) for i in range(1500)] + [(i, "copied text") for i in range(1500, 2300)] + [(1, None), (1, None), (2, "")]
     found = shard(_table(spark, rows)).collect()

@@ -47,6 +47,10 @@ _CODE[[ord(c) for c in _ALPHABET[1:]]] = np.arange(1, _SIZE)
 _INDEX = {c: i for i, c in enumerate(_ALPHABET)}
 
 _CORE = re.compile(r"^[^\w$@]+|[\W_]+$")
+# The same without look-alike signs, which may be letters at either end of a word.
+_SIGNS = re.escape("".join(c for c in LOOK_ALIKES if not c.isdigit()))
+_WIDE_CORE = re.compile(rf"^[^\w{_SIGNS}]+|(?:[^\w{_SIGNS}]|_)+$")
+_PRICE = re.compile(r"[\W\d_]*\d[\W\d_]*")
 _DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]|(.)\1\1")
 _SPELLED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
 
@@ -92,8 +96,9 @@ def _readings(char: str, times: int) -> list[tuple[str, float]]:
     return found
 
 
-def restore(written: str, trigrams: np.ndarray) -> str:
-    """The likeliest reading of ``written``, in small letters."""
+def readings(written: str, trigrams: np.ndarray, shortest: int) -> Iterator[str]:
+    """The likeliest reading of ``written``, in small letters, and of each of its beginnings
+    that has at least ``shortest`` characters and ends where a character changes."""
     best = {(0, 0): (0.0, None)}  # last two letters -> cost, and the reading as a linked list
     for run in re.finditer(r"(.)\1*", written.lower(), re.DOTALL):
         step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
@@ -107,20 +112,32 @@ def restore(written: str, trigrams: np.ndarray) -> str:
                 if (a, b) not in step or total < step[a, b][0]:
                     step[a, b] = (total, (text, letters) if letters else text)
         best = step
-    ends = ((cost - float(trigrams[a, b, 0]), text) for (a, b), (cost, text) in best.items())
-    _, text = min(ends, key=lambda end: end[0])
-    parts = []
-    while text:
-        text, letters = text
-        parts.append(letters)
-    return "".join(reversed(parts))
-
-
-def plain_word(word: str, trigrams: np.ndarray) -> str:
-    """A word of a text without surrounding punctuation, restored if it looks disguised:
-    letters mixed with other characters, or a character three times in a row."""
-    word = _CORE.sub("", word)
-    return restore(word, trigrams) if _DISGUISED.search(word) else word
+        if run.end() >= shortest:
+            ends = ((cost - float(trigrams[a, b, 0]), text) for (a, b), (cost, text) in best.items())
+            _, text = min(ends, key=lambda end: end[0])
+            parts = []
+            while text:
+                text, letters = text
+                parts.append(letters)
+            yield "".join(reversed(parts))
+
+
+def restore(written: str, trigrams: np.ndarray) -> str:
+    """The likeliest reading of ``written``, in small letters."""
+    return next(readings(written, trigrams, len(written.lower())), "")
+
+
+def plain_words(word: str, trigrams: np.ndarray) -> set[str]:
+    """What a word of a text may say: the word without surrounding punctuation, restored if
+    it looks disguised (letters mixed with other characters, or a character three times in a
+    row), and its readings with some or all of the look-alike signs at its ends."""
+    core, wide = _CORE.sub("", word), _WIDE_CORE.sub("", word)
+    found = {restore(core, trigrams) if _DISGUISED.search(core) else core}
+    if wide != core and not _PRICE.fullmatch(wide):
+        start = wide.find(core) if core else 0
+        for begin in {0, start}:
+            found.update(readings(wide[begin:], trigrams, start - begin + max(1, len(core))))
+    return found
 
 
 def spelled_out(text: str, trigrams: np.ndarray) -> list[str]:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm.deobfuscation import letter_trigrams, plain_word, spelled_out
+from tidecast.llm.deobfuscation import letter_trigrams, plain_words, spelled_out
 from tidecast.llm.tables import read_corpus, stored
 from tidecast.session import ship_code
 
@@ -64,7 +64,7 @@ class ToxicityModel:
         def learn(word: str) -> float:
             if len(known) >= REMEMBERED_WORDS:
                 known.clear()
-            features = word_features(plain_word(word, self.trigrams))
+            features = [f for w in plain_words(word, self.trigrams) for f in word_features(w)]
             known[word] = found = max((self.weights.get(f, -math.inf) for f in features), default=-math.inf)
             return found
 
@@ -84,7 +84,7 @@ class ToxicityModel:
 
 
 def _text_features(text: str, trigrams: np.ndarray) -> set[str]:
-    words = {plain_word(w, trigrams) for w in set(text.lower().split())}
+    words = {w for written in set(text.lower().split()) for w in plain_words(written, trigrams)}
     return {f for w in words.union(spelled_out(text, trigrams)) for f in word_features(w)}
 
 
