@@ -18,22 +18,33 @@ from tidecast.llm.tables import read_corpus, stored
 from tidecast.llm.toxicity import drop_toxic, fit_toxicity
 
 
+# Tells rows apart that have no doc_id or share one.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that every pass sees the same."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model rejects; it learns from the ``labels`` table."""
     return drop_toxic(docs, fit_toxicity(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    found = near_duplicates(docs, width=5, threshold=0.8)
-    dropped = found.filter("not kept").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, the first row."""
+    rows = _numbered(docs)
+    found = near_duplicates(rows, id_col=ROW, width=5, threshold=0.8)
+    dropped = found.filter("not kept").select(F.col("id").alias(ROW))
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the ``benchmark`` table, verbatim or restated."""
-    leaks = benchmark_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = benchmark_leaks(rows, read_corpus(spark, sf_dir, "benchmark"), id_col=ROW)
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidecast.llm import deobfuscation, personal_data, quality_rules, secrets, toxicity
 from tidecast.llm.decontamination import benchmark_leaks
 from tidecast.llm.near_duplicates import near_duplicates
@@ -231,3 +232,13 @@ def test_forest_finds_short_passwords(spark):
     found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), forest).collect()
     judged = {r["doc_id"] for r in found}
     assert sum((i in judged) == bool(i % 2) for i in range(1000, 1060)) >= 57
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_cleaned_too(spark, scratch):
+    copied, leaked, other = (" ".join(_words(seed, 40)) for seed in (80, 81, 82))
+    docs = _table(spark, [(None, copied), (None, copied), (1, copied), (1, copied), (1, other), (None, leaked), (2, None)])
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, scratch)
+    assert Counter(r["text"] for r in kept.collect()) == Counter([copied, other, leaked, None])
+    clean = corpus_pipeline.remove_benchmark_leaks(spark, kept, scratch)
+    assert Counter(r["text"] for r in clean.collect()) == Counter([copied, other, None])
