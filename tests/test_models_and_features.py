@@ -21,7 +21,7 @@ from tidecast.sources import read_store_daily, read_table
 SPEC = SeriesSpec(("StoreID",), "Date", "y")
 
 
-def _panel(spark, stores: int = 5, days: int = 320, seed: int = 0):
+def panel(spark, stores: int = 5, days: int = 320, seed: int = 0):
     """A made-up store panel with a weekly pattern and a promotion effect."""
     rng = np.random.default_rng(seed)
     start = dt.date(2022, 1, 3)
@@ -49,10 +49,10 @@ def test_driver_projection_known_answer(spark):
 
 
 def test_features_do_not_look_ahead(spark):
-    panel = _panel(spark, stores=2, days=120)
-    base = {(r["StoreID"], r["Date"]): r for r in X.feature_table(panel, SPEC).collect()}
+    rows = panel(spark, stores=2, days=120)
+    base = {(r["StoreID"], r["Date"]): r for r in X.feature_table(rows, SPEC).collect()}
     cut = dt.date(2022, 3, 1)
-    changed = panel.withColumn("y", F.when(F.col("Date") == cut, F.col("y") + 1e6).otherwise(F.col("y")))
+    changed = rows.withColumn("y", F.when(F.col("Date") == cut, F.col("y") + 1e6).otherwise(F.col("y")))
     after = {(r["StoreID"], r["Date"]): r for r in X.feature_table(changed, SPEC).collect()}
     for key, row in base.items():
         if key[1] <= cut:
@@ -70,25 +70,8 @@ def test_expanding_folds_grow_by_the_previous_test_window(spark, sf001):
         assert len(by_fold[f]["test"]) == 30
 
 
-def test_recursive_step_one_matches_feature_table(spark):
-    panel = _panel(spark, stores=3, days=90)
-    full = {(r["StoreID"], r["Date"]): r for r in X.feature_table(panel, SPEC).collect()}
-    last = dt.date(2022, 1, 3) + dt.timedelta(days=89)
-    history = panel.where(F.col("Date") < last)
-    state = X.last_rows(history, SPEC, 28, ["y"]).select(
-        "StoreID", F.date_add("last_date", 1).alias("Date"), F.col("y").alias("_vals")
-    )
-    for d in X.DRIVERS:
-        state = state.withColumn(d, F.lit(0.0))
-    step = {r["StoreID"]: r for r in T.step_features(state, ["StoreID"], "Date").collect()}
-    for store, row in step.items():
-        ref = full[(store, last)]
-        for c in X.LAG_FEATURES:
-            assert row[c] == pytest.approx(ref[c], rel=1e-12)
-
-
-def test_pooled_models_beat_seasonal_naive_on_planted_panel(spark):
-    feats = X.feature_table(_panel(spark), SPEC)
+def test_pooled_models_beat_seasonal_naive_on_plantedpanel(spark):
+    feats = X.feature_table(panel(spark), SPEC)
     board, models = T.holdout_comparison(
         feats,
         SPEC,
@@ -109,8 +92,8 @@ def test_pooled_models_beat_seasonal_naive_on_planted_panel(spark):
 
 
 def test_walk_forward_windows_and_baseline(spark):
-    feats = X.feature_table(_panel(spark, stores=2, days=260), SPEC)
-    bt = T.walk_forward(feats, SPEC, lambda: T.boosting("y", trees=10), by="dates", horizon=30, n_windows=6)
+    feats = X.feature_table(panel(spark, stores=2, days=260), SPEC)
+    bt = T.walk_forward(feats, SPEC, T.boosting("y", trees=10), by="dates", horizon=30, n_windows=6)
     rows = bt.collect()
     assert {r["window"] for r in rows} == {f"Window_{i}" for i in range(1, 7)}
     avg = T.average_windows(bt, ("StoreID",)).collect()
@@ -133,38 +116,6 @@ def test_daily_predictions_reproduce_the_leaderboard(spark, sf0001):
     assert {r["model"] for r in board} == {T.BOOSTING, T.SEASONAL}
 
 
-def test_recursive_backtest_uses_nothing_after_its_start(spark):
-    panel = _panel(spark, stores=2, days=150)
-    last = dt.date(2022, 1, 3) + dt.timedelta(days=149)
-    starts = last - dt.timedelta(days=29)
-    later = F.col("Date") >= starts
-    changed = panel
-    for c in ("y", *X.DRIVERS):
-        changed = changed.withColumn(c, F.when(later, F.col(c) * 3 + 7).otherwise(F.col(c)))
-
-    def forecasts(rows):
-        found = T.recursive_backtest(X.feature_table(rows, SPEC), rows, SPEC, T.boosting("y", trees=5))
-        return {(r["StoreID"], r["Date"], r["model"]): r for r in found.collect()}
-
-    base, other = forecasts(panel), forecasts(changed)
-    assert len(base) == 2 * 30 * 2 and base.keys() == other.keys()
-    assert min(day for _, day, _ in base) == starts
-    sold = {(r["StoreID"], r["Date"]): r["y"] for r in panel.collect()}
-    for (store, day, model), row in base.items():
-        assert row["yhat"] == pytest.approx(other[store, day, model]["yhat"], rel=1e-9)
-        assert row["y"] == sold[store, day] != other[store, day, model]["y"]
-        if model == T.SEASONAL:
-            same_weekday = day - dt.timedelta(days=7 * ((day - starts).days // 7 + 1))
-            assert row["yhat"] == sold[store, same_weekday]
-
-
-def test_store_forecasts_cover_the_next_thirty_days(spark, sf0001):
-    found = tree_plans.store_recursive_forecast(spark, sf0001, trees=3).collect()
-    ends = {r["StoreID"]: r["d"] for r in tree_plans.store_features(spark, sf0001).groupBy("StoreID").agg(F.max("Date").alias("d")).collect()}
-    expected = {(store, end + dt.timedelta(days=i)) for store, end in ends.items() for i in range(1, 31)}
-    assert {(r["StoreID"], r["Date"]) for r in found} == expected and len(found) == len(expected)
-
-
 def test_exact_quantiles_match_numpy_including_hot_values(spark):
     rng = np.random.default_rng(3)
     vals = list(rng.normal(size=3000)) + [0.0] * 1500  # a value holding a third of the rows

@@ -287,21 +287,36 @@ def fit_local(values: np.ndarray, target: np.ndarray, features: tuple[str, ...],
     return Boosted(features, edges, start, trees[0])
 
 
-def predict(rows: DataFrame, models: dict[str, Boosted]) -> DataFrame:
-    """``rows`` with a column of predictions for each named model."""
+def predict_parts(rows: DataFrame, models: dict[str, dict[int, Boosted | None]]) -> DataFrame:
+    """``rows`` with a column for each name: the prediction of that name's model for the row's
+    ``part``, NULL where there is none."""
     ship_code(rows.sparkSession)
-    names = sorted({f for m in models.values() for f in m.features})
+    names = sorted({f for by_part in models.values() for m in by_part.values() if m for f in m.features})
 
-    def run(*columns: pa.Array) -> pa.Array:
+    def run(part: pa.Array, *columns: pa.Array) -> pa.Array:
+        part = part.to_numpy(zero_copy_only=False)
         values = dict(zip(names, (c.to_numpy(zero_copy_only=False) for c in columns), strict=True))
-        found = [pa.array(m.predict(np.stack([values[f] for f in m.features]))) for m in models.values()]
+        found = []
+        for by_part in models.values():
+            guess = np.full(len(part), np.nan)
+            for number in np.unique(part):
+                if (model := by_part.get(int(number))) is not None:
+                    here = part == number
+                    guess[here] = model.predict(np.stack([values[f][here] for f in model.features]))
+            found.append(pa.array(guess, mask=np.isnan(guess)))
         return pa.StructArray.from_arrays(found, list(models))
 
     kinds = ", ".join(f"`{name}` double" for name in models)
-    scored = rows.withColumn("_found", F.arrow_udf(run, f"struct<{kinds}>")(*names))
+    scored = rows.withColumn("_found", F.arrow_udf(run, f"struct<{kinds}>")("part", *names))
     return scored.select(*rows.columns, *[F.col(f"_found.`{name}`").alias(name) for name in models])
 
 
+def predict(rows: DataFrame, models: dict[str, Boosted | None]) -> DataFrame:
+    """``rows`` with a column of predictions for each named model."""
+    scored = predict_parts(rows.withColumn("part", F.lit(0)), {name: {0: m} for name, m in models.items()})
+    return scored.drop("part")
+
+
 def predict_by_series(
     rows: DataFrame, keys: tuple[str, ...], time: str, target: str, features: tuple[str, ...], settings: Settings, out: str
 ) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Tree-ensemble forecasting with Spark MLlib: one-step-ahead random forest and
-gradient-boosted trees on the 17 leakage-safe features, holdout and expanding-window
-evaluation against seasonal naive, importances, and recursive multi-step forecasts.
+"""Tree-ensemble forecasting: one-step-ahead random forest (Spark MLlib) and gradient-boosted
+trees on the 17 leakage-safe features, holdout and expanding-window evaluation against seasonal
+naive, importances, and recursive multi-step forecasts.
 
 With keys, the ensembles are pooled: one model learns from every series' rows.
 Settings:
@@ -8,25 +8,25 @@ Settings:
 * forest: ``numTrees=300``, every feature considered at each split, bootstrap
   samples, ``maxDepth`` a parameter (MLlib caps depth at 30; deep trees on pooled
   data are costly, so the default is 12), ``maxBins=128``;
-* boosting: 100 trees of depth 3 and squared loss. MLlib's first tree starts from
-  zero and later trees follow twice the residual, so ``stepSize=0.05`` gives the
-  usual learning rate of 0.1 on residuals.
+* boosting: 100 trees of depth 3, squared loss and a learning rate of 0.1 on residuals. No
+  rows or features are sampled, so there is nothing to seed.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidecast.functions.calendar import weekday0
-from tidecast.functions.metrics import error_metrics
+from tidecast.functions.metrics import error_metrics, mae
+from tidecast.operators import boosting as B
 from tidecast.operators.baselines import rank_by_mae
-from tidecast.operators.features import DRIVERS, FEATURES, future_drivers, last_rows
+from tidecast.operators.features import FEATURES
 from tidecast.operators.series import SeriesSpec
 from tidecast.session import checkpoint_dir
 
@@ -59,36 +59,37 @@ def forest(
     )
 
 
-def boosting(target: str, trees: int = 100, depth: int = 3, seed: int = 42, step: float = 0.05, max_bins: int = 128):
-    return GBTRegressor(
-        featuresCol="features",
-        labelCol=target,
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=step,
-        lossType="squared",
-        maxBins=max_bins,
-        subsamplingRate=1.0,
-        seed=seed,
-    )
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient boosting of ``target``, still to be fitted."""
+
+    target: str
+    settings: B.Settings
 
 
-def fit(train: DataFrame, estimator, features: tuple[str, ...] = FEATURES) -> PipelineModel:
-    """Assemble ``features`` into a vector and fit ``estimator``. The training rows
-    are cached for the many passes tree learning makes and released afterwards. With a
-    checkpoint folder, boosting saves its state every few trees, so a lost executor
-    does not replay all of them."""
+def boosting(target: str, trees: int = 100, depth: int = 3, rate: float = 0.1) -> Boosting:
+    return Boosting(target, B.Settings(trees=trees, depth=depth, rate=rate))
+
+
+def fit(train: DataFrame, estimator, features: tuple[str, ...] = FEATURES) -> PipelineModel | B.Boosted | None:
+    """Fit ``estimator`` on ``features``. The training rows are cached for the many passes tree
+    learning makes and released afterwards. Boosting without training rows gives None."""
     checkpoint_dir(train.sparkSession)
     cached = train.persist()
     try:
+        if isinstance(estimator, Boosting):
+            rows = cached.withColumn("part", F.lit(0))
+            return B.fit_pooled(rows, estimator.target, features, [estimator.settings])[0]
         assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
         return Pipeline(stages=[assembler, estimator]).fit(cached)
     finally:
         cached.unpersist()
 
 
-def predict(model: PipelineModel, rows: DataFrame, out: str = "yhat") -> DataFrame:
-    return model.transform(rows).drop("features").withColumnRenamed("prediction", out)
+def predict(model: PipelineModel | B.Boosted | None, rows: DataFrame, out: str = "yhat") -> DataFrame:
+    if isinstance(model, PipelineModel):
+        return model.transform(rows).drop("features").withColumnRenamed("prediction", out)
+    return B.predict(rows, {out: model})
 
 
 def importances(spark: SparkSession, model: PipelineModel, features: tuple[str, ...] = FEATURES) -> DataFrame:
@@ -170,67 +171,59 @@ def holdout_comparison(
 # ---------------------------------------------------------------- walk-forward
 
 
-def _positions(rows: DataFrame, spec: SeriesSpec, by: str) -> DataFrame:
-    """Adds ``_pos`` (0-based) and ``_n``: with ``by='rows'`` the row's position in
-    its series and the series length; with ``by='dates'`` the index of its date
-    among the panel's distinct dates and their number (a calendar-sized table)."""
-    if by == "rows":
-        pos = F.row_number().over(spec.window()) - 1
-        return rows.withColumn("_pos", pos).withColumn("_n", F.count(F.lit(1)).over(spec.whole()))
-    dates = rows.select(spec.time).distinct()
-    index = dates.select(
-        spec.time,
-        (F.row_number().over(Window.orderBy(spec.time)) - 1).alias("_pos"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
-    )
-    return rows.join(index, spec.time)
-
+def with_parts(rows: DataFrame, spec: SeriesSpec, by: str = "rows", horizon: int = 30, n_windows: int = 6) -> DataFrame:
+    """Adds ``part``, the place of a row in an expanding backtest: window w trains on the rows
+    with ``part < w`` and tests those with ``part = w``. The windows end with the last position
+    and take ``horizon`` positions each, so later parts have the latest rows.
 
-WINDOW_COLUMNS = ("window", "model_mae", "baseline_mae", "model_mape", "baseline_mape", "model_rmse", "baseline_rmse")
+    With ``by='rows'`` positions count the rows of a series, with ``by='dates'`` the distinct
+    dates of the panel (a table as long as the calendar)."""
+    if by == "rows":
+        back = F.count(F.lit(1)).over(spec.whole()) - F.row_number().over(spec.window())
+        rows = rows.withColumn("_back", back)
+    else:
+        dates = rows.select(spec.time).distinct()
+        index = dates.select(spec.time, (F.row_number().over(Window.orderBy(F.col(spec.time).desc())) - 1).alias("_back"))
+        rows = rows.join(index, spec.time)
+    part = F.greatest(F.lit(n_windows) - F.floor(F.col("_back") / horizon), F.lit(0)).cast("int")
+    return rows.withColumn("part", part).drop("_back")
 
 
-def walk_forward(
+def compare_in_windows(
     features: DataFrame,
     spec: SeriesSpec,
-    make_estimator,
+    candidates: dict[str, B.Settings],
     by: str = "rows",
     horizon: int = 30,
     n_windows: int = 6,
-    parallel: int = 3,
+    inputs: tuple[str, ...] = FEATURES,
+) -> DataFrame:
+    """What each candidate predicts in each window of an expanding backtest: the test rows with
+    ``part`` (the window), seasonal naive and a column for each candidate.
+
+    All candidates of all windows are trained in the same passes over rows that are binned once.
+    A window without training rows gives NULL predictions."""
+    checkpoint_dir(features.sparkSession)
+    rows = with_parts(with_seasonal_naive(features, spec), spec, by, horizon, n_windows).checkpoint()
+    jobs = [(name, w) for name in candidates for w in range(1, n_windows + 1)]
+    fitted = B.fit_pooled(rows, spec.value, inputs, [replace(candidates[name], parts=w) for name, w in jobs])
+    models: dict[str, dict[int, B.Boosted | None]] = {name: {} for name in candidates}
+    for (name, w), model in zip(jobs, fitted, strict=True):
+        models[name][w] = model
+    return B.predict_parts(rows.where("part > 0"), models)
+
+
+def walk_forward(
+    features: DataFrame, spec: SeriesSpec, estimator: Boosting, by: str = "rows", horizon: int = 30, n_windows: int = 6
 ) -> DataFrame:
-    """Expanding-window backtest. For i = n_windows..1, window ``Window_<n_windows+1-i>``
-    trains on positions before ``n - horizon*i`` and tests the next ``horizon``
-    positions; the model is refitted per window and scored with seasonal naive per
-    series. Windows whose training part is empty are left out. Windows are fitted
-    concurrently from a small thread pool, each fit a distributed MLlib job."""
-    rows = _positions(with_seasonal_naive(features, spec), spec, by).persist()
-    longest = rows.agg(F.max("_n")).collect()[0][0] or 0
-    offsets = [i for i in range(n_windows, 0, -1) if longest - horizon * i >= 1]
-
-    def one(i: int) -> DataFrame:
-        split = F.col("_n") - horizon * i
-        train = rows.where(F.col("_pos") < split)
-        test = rows.where((F.col("_pos") >= split) & (F.col("_pos") < split + horizon) & (split >= 1))
-        model = fit(train, make_estimator())
-        scored = predict(model, test, "_pred").dropna(subset=[spec.value, "_pred", SEASONAL])
-        metrics = scored.groupBy(*spec.keys).agg(
-            *error_metrics(spec.value, "_pred", "model_"), *error_metrics(spec.value, SEASONAL, "baseline_")
-        )
-        return metrics.withColumn("window", F.lit(f"Window_{n_windows + 1 - i}")).persist()
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        parts = list(pool.map(one, offsets))
-    for p in parts:
-        p.count()
-    rows.unpersist()
-    if not parts:
-        schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in features.schema.fields if f.name in spec.keys])
-        cols = "window string, " + ", ".join(f"{c} double" for c in WINDOW_COLUMNS[1:])
-        return features.sparkSession.createDataFrame([], f"{schema}, {cols}" if schema else cols)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
+    """Expanding-window backtest: per series and window, the errors of a model refitted for the
+    window and of seasonal naive. Windows without training rows are left out."""
+    found = compare_in_windows(features, spec, {"_pred": estimator.settings}, by, horizon, n_windows)
+    scored = found.dropna(subset=[spec.value, "_pred", SEASONAL])
+    metrics = scored.groupBy(*spec.keys, F.concat(F.lit("Window_"), "part").alias("window")).agg(
+        *error_metrics(spec.value, "_pred", "model_"), *error_metrics(spec.value, SEASONAL, "baseline_")
+    )
+    return metrics.select(
         *spec.keys,
         "window",
         "model_mae",
@@ -242,120 +235,20 @@ def walk_forward(
     )
 
 
-def average_windows(backtest: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Unweighted mean of each metric across windows (not a pooled error)."""
-    metrics = [c for c in backtest.columns if c not in (*keys, "window")]
-    return backtest.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in metrics])
-
-
-# ------------------------------------------------------------------- recursion
-
-
-def _mean(arr: Column) -> Column:
-    return F.try_divide(F.aggregate(arr, F.lit(0.0), lambda a, x: a + x), F.size(arr))
-
-
-def _std(arr: Column) -> Column:
-    m = _mean(arr)
-    ss = F.aggregate(arr, F.lit(0.0), lambda a, x: a + (x - m) * (x - m))
-    return F.sqrt(F.try_divide(ss, F.size(arr) - 1))
-
-
-def _tail(arr: Column, k: int) -> Column:
-    return F.slice(arr, F.greatest(F.size(arr) - (k - 1), F.lit(1)), k)
-
-
-def step_features(state: DataFrame, keys: list[str], time: str) -> DataFrame:
-    """The 17 model inputs of one forecast day from a state row holding the last
-    values (``_vals``, oldest first) and that day's projected drivers."""
-    v = F.col("_vals")
-    return state.select(
-        *keys,
-        "_vals",
-        F.col(time),
-        F.try_element_at(v, F.lit(-1)).alias("lag_1"),
-        F.try_element_at(v, F.lit(-7)).alias("lag_7"),
-        F.try_element_at(v, F.lit(-14)).alias("lag_14"),
-        F.try_element_at(v, F.lit(-28)).alias("lag_28"),
-        _mean(_tail(v, 7)).alias("roll_mean_7"),
-        _mean(_tail(v, 28)).alias("roll_mean_28"),
-        _std(_tail(v, 7)).alias("roll_std_7"),
-        *[F.col(d).cast("double").alias(d) for d in DRIVERS],
-        F.lit(0.0).alias("IsHoliday"),
-        weekday0(time).cast("double").alias("DayOfWeek"),
-        F.month(time).cast("double").alias("Month"),
+def candidate_scores(found: DataFrame, spec: SeriesSpec, candidates: list[str]) -> DataFrame:
+    """One row for each candidate of ``compare_in_windows``: the unweighted mean over windows of
+    its errors on all series together, and that of seasonal naive: ``(candidate, n_windows, mae,
+    rmse, mape_pct, baseline_mae)``."""
+    rows = found.dropna(subset=[spec.value, SEASONAL]).unpivot(["part", spec.value, SEASONAL], candidates, "candidate", "yhat")
+    windows = rows.where("yhat is not null").groupBy("candidate", "part").agg(
+        *error_metrics(spec.value, "yhat"), mae(spec.value, SEASONAL).alias("baseline_mae")
     )
-
-
-def recursive_forecast(
-    features: DataFrame,
-    history: DataFrame,
-    spec: SeriesSpec,
-    model: PipelineModel,
-    horizon: int = 30,
-    out: str = "yhat",
-) -> DataFrame:
-    """Forecast ``horizon`` days past each series' last feature row, one day at a
-    time. Lags and rolling statistics come from the last 28 values of ``history``
-    (rows of ``(keys, time, value)`` up to the last feature date) with earlier
-    predictions appended; drivers are projected by ``future_drivers`` and the
-    holiday flag is 0.
-
-    The state is one row per series, so each step is one ``model.transform`` over
-    as many rows as there are series. A reliable checkpoint (in the session's
-    checkpoint folder) after every step keeps the plan from growing with the
-    horizon."""
-    checkpoint_dir(features.sparkSession)
-    keys = list(spec.keys) or ["_series"]
-    if not spec.keys:
-        features = features.withColumn("_series", F.lit(0))
-        history = history.withColumn("_series", F.lit(0))
-    keyed = SeriesSpec(tuple(keys), spec.time, spec.value)
-    last_feature = features.groupBy(*keys).agg(F.max(spec.time).alias("_last"))
-    upto = history.join(last_feature, keys).where(F.col(spec.time) <= F.col("_last")).drop("_last")
-    state = last_rows(upto, keyed, 28, [spec.value]).select(*keys, F.col(spec.value).alias("_vals"))
-    drivers = future_drivers(features, keyed, horizon, 7).persist()
-    preds: list[DataFrame] = []
-    for step in range(1, horizon + 1):
-        today = state.join(drivers.where(F.col("step") == step).drop("step"), keys)
-        scored = predict(model, step_features(today, keys, spec.time), out)
-        done = scored.select(*keys, spec.time, out, "_vals").checkpoint(eager=True)
-        preds.append(done.select(*keys, spec.time, out))
-        state = done.select(*keys, _tail(F.concat("_vals", F.array(out)), 28).alias("_vals"))
-    drivers.unpersist()
-    result = preds[0]
-    for p in preds[1:]:
-        result = result.unionByName(p)
-    return result.select(*spec.keys, spec.time, out)
-
-
-def repeated_week(history: DataFrame, spec: SeriesSpec, horizon: int = 30, out: str = "yhat") -> DataFrame:
-    """Seasonal naive without new data: the last seven values of ``history``, repeated for
-    ``horizon`` days. A series with fewer values gives no forecast."""
-    tails = last_rows(history, spec, 7, [spec.value]).where("n_rows >= 7")
-    days = tails.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"))
-    return days.select(
-        *spec.keys,
-        F.date_add("last_date", F.col("_step")).alias(spec.time),
-        F.get(spec.value, (F.col("_step") - 1) % 7).alias(out),
+    return windows.groupBy("candidate").agg(
+        F.count("*").cast("int").alias("n_windows"), *[F.avg(c).alias(c) for c in ("mae", "rmse", "mape_pct", "baseline_mae")]
     )
 
 
-def recursive_backtest(
-    features: DataFrame, history: DataFrame, spec: SeriesSpec, estimator, horizon: int = 30
-) -> DataFrame:
-    """Forecast the panel's last ``horizon`` dates from the day before them, and keep what
-    was sold beside it: ``(keys, time, value, model, yhat)``.
-
-    The model learns from, and starts at, rows before those dates only. The benchmark is
-    ``repeated_week`` from the same day. Days without a value or a forecast are left out."""
-    checkpoint_dir(features.sparkSession)
-    features, history = features.checkpoint(), history.select(*spec.keys, spec.time, spec.value).checkpoint()
-    starts = F.lit(features.select(last_dates_cut(features, spec.time, horizon).alias("d")).first()["d"])
-    known, past = features.where(F.col(spec.time) < starts), history.where(F.col(spec.time) < starts)
-    model = fit(known, estimator)
-    forecasts = recursive_forecast(known, past, spec, model, horizon).withColumn("model", F.lit(BOOSTING))
-    forecasts = forecasts.unionByName(repeated_week(past, spec, horizon).withColumn("model", F.lit(SEASONAL)))
-    actual = history.where((F.col(spec.time) >= starts) & F.col(spec.value).isNotNull())
-    found = actual.join(forecasts.where("yhat is not null"), [*spec.keys, spec.time])
-    return found.select(*spec.keys, spec.time, spec.value, "model", "yhat")
+def average_windows(backtest: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Unweighted mean of each metric across windows (not a pooled error)."""
+    metrics = [c for c in backtest.columns if c not in (*keys, "window")]
+    return backtest.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in metrics])

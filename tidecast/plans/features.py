@@ -25,9 +25,13 @@ def chain_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.feature_table(chain, CHAIN)
 
 
+def features_of(store_daily: DataFrame) -> DataFrame:
+    """The features of every store's series, from store-day rows without NaN."""
+    return X.feature_table(S.store_daily_rollup(store_daily), STORE, marketing="MarketingSpendRegionDay")
+
+
 def store_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = S.store_daily_rollup(read_store_daily(spark, data_dir))
-    return X.feature_table(series, STORE, marketing="MarketingSpendRegionDay")
+    return features_of(read_store_daily(spark, data_dir))
 
 
 def chain_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tidecast.operators import profiles as P
 from tidecast.operators import series as S
-from tidecast.operators.quantiles import approx_quantiles
+from tidecast.operators.quantiles import approx_quantiles, exact_quantiles
 from tidecast.operators.series import SeriesSpec
 from tidecast.plans.sqlparts import CLEAN_STORE_DAILY, STORE_SERIES
+from tidecast.session import checkpoint_dir
 from tidecast.sources import read_store_daily, read_table
 
 STORE = SeriesSpec(("StoreID",), "Date", "StoreNetSales")
@@ -146,6 +147,32 @@ def store_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.holdout_split(series, STORE, 90)
 
 
+def chain_daily_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and quartiles of the chain's daily sales, units and discount,
+    one row for each. All three are ranked in one distributed sort."""
+    names = ["ChainNetSales", "ChainUnits", "AvgDiscountPct"]
+    days = S.chain_daily_rollup(read_store_daily(spark, data_dir)).select(*[F.col(c).cast("double").alias(c) for c in names])
+    checkpoint_dir(spark)
+    long = days.unpivot([], names, "column_name", "value").checkpoint()
+    value = F.col("value")
+    stats = long.groupBy("column_name").agg(
+        F.count(value).alias("n"),
+        F.count_if(value.isNull()).alias("n_missing"),
+        F.avg(value).alias("mean"),
+        F.try_divide(F.stddev_samp(value), F.when(F.count(value) > 1, 1.0)).alias("std"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+    quartiles = exact_quantiles(long, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ("column_name",)).drop("n")
+    every = spark.createDataFrame([(c,) for c in names], "column_name string")
+    found = every.join(stats, "column_name", "left").join(quartiles, "column_name", "left")
+    return found.select(
+        "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n", "n_missing")],
+        *["mean", "std", "min", "p25", "p50", "p75", "max"],
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 
 WEEKDAY_SALES_PROFILE_SQL = f"""
@@ -245,3 +272,17 @@ SELECT StoreID, Date, StoreNetSales, position::INTEGER AS position,
        CASE WHEN position > n - 90 THEN 'test' ELSE 'train' END AS split
 FROM p
 """
+
+CHAIN_DAILY_DESCRIBE_SQL = f"""
+WITH {CLEAN_STORE_DAILY},
+days AS (
+  SELECT Date, coalesce(sum(StoreNetSales), 0)::DOUBLE AS s, coalesce(sum(StoreUnits), 0)::DOUBLE AS u, avg(AvgDiscountPct) AS d
+  FROM clean GROUP BY Date),
+long AS (
+  SELECT 'ChainNetSales' AS column_name, s AS v FROM days
+  UNION ALL SELECT 'ChainUnits', u FROM days
+  UNION ALL SELECT 'AvgDiscountPct', d FROM days)
+SELECT column_name, count(v) AS n, count(*) - count(v) AS n_missing, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long GROUP BY column_name
+"""

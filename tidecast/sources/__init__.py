@@ -7,7 +7,6 @@ from tidecast.sources.tables import (
     STORE_DRIVERS,
     missing_as_null,
     nan_to_null,
-    read_sales_csv,
     read_store_daily,
     read_store_sku_daily,
     read_table,
@@ -21,7 +20,6 @@ __all__ = [
     "STORE_DRIVERS",
     "missing_as_null",
     "nan_to_null",
-    "read_sales_csv",
     "read_store_daily",
     "read_store_sku_daily",
     "read_table",

@@ -84,6 +84,17 @@ REGION_DRIVERS_SCHEMA = T.StructType(
     ]
 )
 
+REGION_PROMO_PLANS_SCHEMA = T.StructType(
+    [
+        T.StructField("RegionID", T.LongType()),
+        T.StructField("TargetDate", T.DateType()),
+        T.StructField("IssuedAt", T.TimestampType()),
+        T.StructField("AvgDiscountPct", T.DoubleType()),
+        T.StructField("PromoSKUShare", T.DoubleType()),
+        T.StructField("StockoutSKUShare", T.DoubleType()),
+    ]
+)
+
 HOLIDAY_CALENDAR_SCHEMA = T.StructType(
     [
         T.StructField("HolidayDate", T.DateType()),
@@ -108,6 +119,7 @@ SCHEMAS = {
     "store_master": STORE_MASTER_SCHEMA,
     "sku_master": SKU_MASTER_SCHEMA,
     "region_drivers": REGION_DRIVERS_SCHEMA,
+    "region_promo_plans": REGION_PROMO_PLANS_SCHEMA,
     "holiday_calendar": HOLIDAY_CALENDAR_SCHEMA,
     "store_daily_feed": STORE_DAILY_FEED_SCHEMA,
 }
@@ -147,21 +159,3 @@ def read_store_daily(spark: SparkSession, data_dir: str, nan_as_null: bool = Tru
 
 def read_store_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_as_null(read_table(spark, data_dir, "store_sku_daily"))
-
-
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered store-day CSV export into the typed store-day schema.
-
-    Columns bind by header name, not position; every value is parsed with
-    ``try_cast`` so an unparseable number becomes NULL instead of failing the job.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    return raw.select(
-        *[
-            (F.trim(F.col(f.name)).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(
-                f.name
-            )
-            for f in STORE_DAILY_SCHEMA.fields
-        ]
-    )
