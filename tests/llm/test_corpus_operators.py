@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidecast.llm import deobfuscation, personal_data, quality_rules, secrets, toxicity
+from tidecast.llm import deobfuscation, personal_data, quality_rules, secrets, sharding, toxicity
 from tidecast.llm.decontamination import benchmark_leaks
 from tidecast.llm.near_duplicates import near_duplicates
 from tidecast.llm.sharding import shard
@@ -242,3 +242,32 @@ def test_rows_without_an_id_or_with_a_shared_one_are_cleaned_too(spark, scratch)
     assert Counter(r["text"] for r in kept.collect()) == Counter([copied, other, leaked, None])
     clean = corpus_pipeline.remove_benchmark_leaks(spark, kept, scratch)
     assert Counter(r["text"] for r in clean.collect()) == Counter([copied, other, None])
+
+
+def test_shards_of_few_or_no_rows(spark):
+    docs = _table(spark, [(i, f"text {i} " * (i % 9)) for i in range(40)])
+    splitters = sharding.find_splitters(
+        docs.select(F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id", F.lit(1)).alias("id_key"), F.length("text").alias("size")), 4, 3
+    )
+    assert len(splitters) == 11 and splitters == sorted(splitters)
+    rows = sharding.shard(docs, 3).collect()
+    slots = {}
+    for r in rows:
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert len(rows) == 40 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert sharding.shard(docs.limit(0)).collect() == []
+    assert len(sharding.shard(docs.limit(1)).collect()) == 1
+
+
+def test_no_documents_hold_no_secrets(spark):
+    def snippet(i):
+        value = "".join(random.Random(i).choices("abcdef0123456789", k=32))
+        return (f'token = "{value}"' if i % 2 else f"commit {value}", None, i % 2)
+
+    # Made up: no real credentials.
+    findings = spark.createDataFrame([snippet(i) for i in range(200)], "text string, source string, secret int")
+    forests = [secrets.train_forest(f) for f in (findings, findings.repartition(5))]
+    docs = spark.createDataFrame([(i, snippet(i + 500)[0], "s") for i in range(40)], "doc_id long, text string, source string")
+    first, second = (sorted(map(tuple, secrets.find_secrets(docs, f).collect())) for f in forests)
+    assert first == second and {r[0] % 2 for r in first} == {1}
+    assert secrets.find_secrets(docs.limit(0), forests[0]).collect() == []

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.llm.tables import stored
 from tidecast.session import ship_code
 
 SHORTEST = 16
@@ -115,8 +116,12 @@ def _flat(found: DataFrame) -> DataFrame:
 
 def train_forest(findings: DataFrame) -> PipelineModel:
     """Learn from ``findings(text, source, secret)``: snippets with one candidate each, and 1
-    for a secret or 0 for a false positive. Snippets without a candidate are ignored."""
-    rows = findings.filter("secret is not null").limit(TRAINING_FINDINGS)
+    for a secret or 0 for a false positive. Snippets without a candidate are ignored.
+
+    Of more than ``TRAINING_FINDINGS`` snippets, those with the smallest hashes count, so that
+    equal findings give an equal forest. They are stored, since fitting reads them many times."""
+    order = F.xxhash64("text", "source"), "text", "source", "secret"
+    rows = stored(findings.filter("secret is not null").orderBy(*order).limit(TRAINING_FINDINGS), "labelled-findings")
     # The label travels in the id.
     rows = rows.select(F.col("secret").cast("double").alias("label"), "text", "source")
     found = _flat(candidates(rows, id_col="label")).withColumnRenamed("doc_id", "label")

@@ -42,7 +42,9 @@ def find_splitters(keys: DataFrame, parts: int, tasks: int) -> list[tuple[int, i
     A range holds the keys from its splitter on. Each round collects sums for a bounded
     number of cells: at most 4096 for each splitter whose cell is still too coarse.
     """
-    total = keys.agg(F.sum("size")).first()[0] or 0
+    total = keys.agg(F.sum("size")).first()[0]
+    if total is None:
+        return []
     ranges = parts * tasks
     wanted = {i: total * i / ranges for i in range(1, ranges)}
     share = {i: total / (parts if i % tasks == 0 else ranges) for i in wanted}
@@ -62,9 +64,12 @@ def find_splitters(keys: DataFrame, parts: int, tasks: int) -> list[tuple[int, i
             rows = keys.filter(F.struct(outer[0].alias("a"), outer[1].alias("b")).isin(names))
         inner = _floor(key, bits).alias("inner")
         sums = rows.groupBy(outer[0].alias("a"), outer[1].alias("b"), inner).agg(F.sum("size").alias("size")).collect()
+        by_cell: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for r in sums:
+            by_cell.setdefault((r["a"], r["b"]), []).append((r["inner"], r["size"]))
         opened: dict[tuple[int, int], tuple[float, list[int]]] = {}
         for (a, b), (before, inside) in cells.items():
-            parts_of = sorted((r["inner"], r["size"]) for r in sums if not level or (r["a"], r["b"]) == (a, b))
+            parts_of = sorted(by_cell[a, b])
             starts = [before, *(before + s for s in accumulate(size for _, size in parts_of))]
             for i in inside:
                 near = min(max(bisect_left(starts, wanted[i]), 1), len(parts_of))
@@ -80,7 +85,7 @@ def find_splitters(keys: DataFrame, parts: int, tasks: int) -> list[tuple[int, i
         cells, done = opened, 0 if key == "text_key" and bits == 64 else bits
     for (a, b), (_, inside) in cells.items():
         found |= {i: (a, b) for i in inside}
-    return [found[i] for i in sorted(found)] if total else []
+    return [found[i] for i in sorted(found)]
 
 
 def _floor(key: str, bits: int) -> Column:
@@ -108,7 +113,9 @@ def shard(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_co
             return F.lit(0)
         bounds = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in splitters])
         own = F.struct(text_key.alias("a"), id_key.alias("b"))
-        return F.size(F.filter(bounds, lambda s: s <= own))
+        # Binary search by steps that halve; beyond the last splitter there is nothing to pass.
+        steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(splitters).bit_length()))])
+        return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(bounds, at + step - 1) <= own, step).otherwise(0))
 
     counts = keys.groupBy(part(F.col("text_key"), F.col("id_key")).alias("part")).count().collect()
     rows = {r["part"]: r["count"] for r in counts}
@@ -123,7 +130,7 @@ def shard(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_co
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document in eight shards of nearly equal bytes."""
-    found = shard(read_corpus(spark, data_dir))
+    found = shard(read_corpus(spark, data_dir).select("doc_id", "text"))
     return found.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
