@@ -97,20 +97,31 @@ def test_adf_separates_ar1_from_random_walk(spark):
     assert res[("ar", "level")]["crit_5pct"] == pytest.approx(-2.8627, abs=1e-3)
 
 
-def test_adf_statistic_matches_normal_equations():
-    rng = np.random.default_rng(3)
-    x = np.cumsum(rng.normal(size=300)) * 0.3 + rng.normal(size=300)
-    res = D.adf_test(x)
-    lag, nobs = res["used_lag"], res["n_obs"]
+def _regression(x, lag, nobs):
+    """dy(t) on a constant, y(t-1) and ``lag`` differences over the last ``nobs`` rows: the
+    t-value of y(t-1) and the AIC."""
+    x = x - x.mean()  # the constant absorbs it, and the inverse below stays exact
     dx = np.diff(x)
-    y = dx[-nobs:]
-    cols = [x[-nobs - 1 : -1]] + [dx[-nobs - j : len(dx) - j] for j in range(1, lag + 1)] + [np.ones(nobs)]
-    xx = np.column_stack(cols)
-    beta = np.linalg.solve(xx.T @ xx, xx.T @ y)
-    resid = y - xx @ beta
-    s2 = resid @ resid / (nobs - xx.shape[1])
-    t = beta[0] / np.sqrt(s2 * np.linalg.inv(xx.T @ xx)[0, 0])
-    assert res["adf_stat"] == pytest.approx(t, rel=1e-8)
+    cols = [x[-nobs - 1 : -1], *(dx[-nobs - j : len(dx) - j] for j in range(1, lag + 1)), np.ones(nobs)]
+    xx, y = np.column_stack(cols), dx[-nobs:]
+    beta = np.linalg.lstsq(xx, y, rcond=None)[0]
+    ssr = float(((y - xx @ beta) ** 2).sum())
+    t = beta[0] / np.sqrt(ssr / (nobs - xx.shape[1]) * np.linalg.inv(xx.T @ xx)[0, 0])
+    return t, nobs * np.log(ssr / nobs) + 2 * xx.shape[1]
+
+
+def test_adf_equals_regressions_on_the_rows_themselves(spark):
+    rng = np.random.default_rng(3)
+    series = {f"s{n}": 1e6 + np.cumsum(rng.normal(size=n)) * 0.3 + rng.normal(size=n) for n in (12, 40, 300, 301)}
+    found = D.stationarity_report(_series(spark, {k: list(v) for k, v in series.items()}), SPEC).collect()
+    assert len(found) == 8
+    for r in found:
+        x = series[r["k"]] if r["transform"] == "level" else np.diff(series[r["k"]])
+        most = min(int(np.ceil(12 * (len(x) / 100) ** 0.25)), len(x) // 2 - 2)
+        fits = [_regression(x, lag, len(x) - 1 - most)[1] for lag in range(most + 1) if len(x) - 1 - most > lag + 2]
+        lag = int(np.argmin(fits))
+        assert (r["used_lag"], r["n_obs"]) == (lag, len(x) - 1 - lag)
+        assert r["adf_stat"] == pytest.approx(_regression(x, lag, len(x) - 1 - lag)[0], rel=1e-6)
     assert D.mackinnon_p(-4.31) == pytest.approx(4.27e-4, rel=0.01)
 
 

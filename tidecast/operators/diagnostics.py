@@ -1,11 +1,9 @@
 """Time-series diagnostics for every series at once: additive decomposition,
 autocorrelation, partial autocorrelation and the augmented Dickey-Fuller test.
 
-Positions count rows of a series (gaps in dates are ignored). Everything except
-the unit-root regression runs as Spark window, aggregate and array expressions;
-the regression needs a least-squares solve per series and runs as a grouped
-pandas kernel over one series at a time, whose size is bounded by the number of
-days, not by the number of series.
+Positions count rows of a series (gaps in dates are ignored). Everything runs as
+Spark window, aggregate and array expressions; for the unit-root regressions Python
+only solves a small system per series, whose sums Spark has added up.
 """
 
 from __future__ import annotations
@@ -219,100 +217,159 @@ def mackinnon_crit(nobs: int) -> tuple[float, float, float]:
     return _poly(CRIT_1PCT, t), _poly(CRIT_5PCT, t), _poly(CRIT_10PCT, t)
 
 
-def _ols(y: np.ndarray, x: np.ndarray):
-    beta, _res, rank, _sv = np.linalg.lstsq(x, y, rcond=None)
-    resid = y - x @ beta
-    return beta, float(resid @ resid), int(rank)
-
-
-def _design(x: np.ndarray, lags: int, nobs: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows for dy(t) on [y(t-1), dy(t-1..t-lags)] over the last ``nobs`` rows."""
-    dx = np.diff(x)
-    cols = [x[-nobs - 1 : -1]]
-    for j in range(1, lags + 1):
-        cols.append(dx[-nobs - j : len(dx) - j])
-    return dx[-nobs:], np.column_stack(cols)
-
-
-def adf_test(values: np.ndarray) -> dict:
-    """Augmented Dickey-Fuller test with a constant and AIC lag selection.
-
-    maxlag = min(ceil(12 (n/100)^(1/4)), n//2 - 2). Every lag 0..maxlag is fitted on
-    the rows usable at maxlag and the lowest AIC wins (the smaller lag on a tie);
-    the chosen lag is then refitted on all its usable rows."""
-    out = dict(adf_stat=None, p_value=None, used_lag=None, n_obs=None, crit_1pct=None, crit_5pct=None,
-               crit_10pct=None, is_stationary=None, status="not_computable")
-    x = np.asarray(values, dtype="float64")
-    n = len(x)
-    if n < 4 or not np.all(np.isfinite(x)):
-        return out
-    maxlag = min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n // 2 - 2)
-    if maxlag < 0:
-        return out
-    nobs = n - 1 - maxlag
-    best = None
-    for lag in range(0, maxlag + 1):
-        y, design = _design(x, lag, nobs)
-        xx = np.column_stack([np.ones(nobs), design])
-        _b, ssr, rank = _ols(y, xx)
-        if ssr <= 0 or nobs <= rank:
-            aic = -math.inf if ssr <= 0 else math.inf
-        else:
-            aic = nobs * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1) + 2 * rank
-        if best is None or aic < best[0]:
-            best = (aic, lag)
+# A regressor or residual this small beside its own size counts as zero.
+_TINY = 1e-10
+
+
+def _least_squares(products: np.ndarray, used: list[int]) -> tuple[np.ndarray, float, np.ndarray] | None:
+    """Coefficients, residual sum of squares and inverse of the regression of the last variable on
+    ``used`` ones, from the sums of their products. None when they depend on each other."""
+    scale = np.sqrt(np.maximum(np.diag(products), np.finfo(float).tiny))
+    scaled = products / np.outer(scale, scale)
+    x, xy = scaled[np.ix_(used, used)], scaled[used, -1]
+    if np.linalg.eigvalsh(x)[0] < _TINY:
+        return None
+    inverse = np.linalg.inv(x)
+    beta = inverse @ xy
+    left = max(1.0 - float(xy @ beta), 0.0) if products[-1, -1] > 0 else 0.0
+    inverse = inverse / np.outer(scale[used], scale[used])
+    return beta * scale[-1] / scale[used], (left if left > _TINY else 0.0) * products[-1, -1], inverse
+
+
+def adf_from_products(n: int, maxlag: int, products: np.ndarray, head: np.ndarray) -> dict | None:
+    """Augmented Dickey-Fuller test with a constant and AIC lag selection, for a series of ``n`` values.
+
+    ``products`` sums, over the rows usable at ``maxlag``, the products of the constant, y(t-1), the
+    lagged differences dy(t-1) .. dy(t-maxlag) and dy(t). Every lag up to ``maxlag`` is fitted on these
+    rows and the lowest AIC wins, the smaller lag on a tie. The chosen lag is refitted on all its rows:
+    the ones before come from ``head``, the first ``maxlag + 1`` values. None when a regression is
+    singular or lacks degrees of freedom."""
+    nobs, best = n - 1 - maxlag, (math.inf, 0)
+    for lag in range(maxlag + 1):
+        fitted = _least_squares(products, list(range(lag + 2)))
+        if fitted is None or nobs <= lag + 2:
+            continue
+        aic = nobs * math.log(fitted[1] / nobs) + 2 * (lag + 2) if fitted[1] > 0 else -math.inf
+        best = min(best, (aic, lag))
     lag = best[1]
     nobs = n - 1 - lag
-    y, design = _design(x, lag, nobs)
-    xx = np.column_stack([design, np.ones(nobs)])
-    k = xx.shape[1]
-    if nobs <= k or np.linalg.matrix_rank(xx) < k:
-        return out
-    beta, ssr, _rank = _ols(y, xx)
-    sigma2 = ssr / (nobs - k)
-    cov = sigma2 * np.linalg.inv(xx.T @ xx)
-    se = math.sqrt(cov[0, 0]) if cov[0, 0] > 0 else 0.0
-    if se <= 0 or not math.isfinite(se):
-        return out
-    stat = float(beta[0] / se)
-    if not math.isfinite(stat):
-        return out
-    c1, c5, c10 = mackinnon_crit(nobs)
+    used = [*range(lag + 2), len(products) - 1]
+    products = products[np.ix_(used, used)].copy()
+    steps = np.diff(head)
+    for t in range(lag + 1, maxlag + 1):
+        row = np.array([1.0, head[t - 1], *(steps[t - 1 - j] for j in range(1, lag + 1)), steps[t - 1]])
+        products += np.outer(row, row)
+    fitted = _least_squares(products, list(range(lag + 2)))
+    if fitted is None or nobs <= lag + 2 or fitted[1] <= 0:
+        return None
+    beta, ssr, inverse = fitted
+    stat = float(beta[1] / math.sqrt(ssr / (nobs - lag - 2) * inverse[1, 1]))
     p = mackinnon_p(stat)
-    return dict(adf_stat=stat, p_value=p, used_lag=lag, n_obs=nobs, crit_1pct=c1, crit_5pct=c5, crit_10pct=c10,
-                is_stationary=bool(p <= 0.05), status="ok")
+    crit = dict(zip(("crit_1pct", "crit_5pct", "crit_10pct"), mackinnon_crit(nobs)))
+    return dict(adf_stat=stat, p_value=p, used_lag=lag, n_obs=nobs, **crit, is_stationary=p <= 0.05)
+
+
+def lagged_products(n: int, maxlag: int, steps: np.ndarray, levels: np.ndarray, plain: np.ndarray, head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The ``products`` of ``adf_from_products`` from few sums over the same rows: of dy(t) dy(t-k) in
+    ``steps``, y(t-1) dy(t-k) in ``levels``, and y(t-1), its square and dy(t) in ``plain``.
+
+    The product sum of two lagged differences is that of the pair one day later, but for one row at each
+    end; these come from the first and last ``maxlag + 1`` values, ``head`` and ``tail``."""
+    size = maxlag + 1
+    # Differences by age: the newest before the summed rows, and the newest of all, come first.
+    first, last = np.diff(head)[::-1], np.diff(tail)[::-1]
+    among, alone = np.zeros((size, size)), np.zeros(size)
+    among[0], alone[0] = steps[:size], plain[2]
+    for i in range(maxlag):
+        rest = size - 1 - i
+        among[i + 1, i + 1 :] = among[i, i : size - 1] + first[i] * first[i : i + rest] - last[i] * last[i : i + rest]
+        alone[i + 1] = alone[i] + first[i] - last[i]
+    among = among + np.triu(among, 1).T
+    order = [*range(1, size), 0]
+    products = np.zeros((size + 2, size + 2))
+    products[0, :2] = n - 1 - maxlag, plain[0]
+    products[1, 1] = plain[1]
+    products[0, 2:], products[1, 2:] = alone[order], levels[order]
+    products[2:, 2:] = among[np.ix_(order, order)]
+    return np.triu(products) + np.triu(products, 1).T
+
+
+_ADF_TYPE = (
+    "struct<adf_stat: double, p_value: double, used_lag: int, n_obs: int, crit_1pct: double, "
+    "crit_5pct: double, crit_10pct: double, is_stationary: boolean>"
+)
 
 
-ADF_FIELDS = (
-    "transform string, adf_stat double, p_value double, used_lag int, n_obs int, crit_1pct double, "
-    "crit_5pct double, crit_10pct double, is_stationary boolean, status string"
-)
+def _max_lag(n: Column) -> Column:
+    return F.least(F.ceil(12 * F.pow(n / 100, 0.25)), F.floor(n / 2) - 2).cast("int")
 
 
 def stationarity_report(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     """ADF test of the level and of the first difference of every series: two rows
     per series (``transform`` 'level' and 'diff1'). A short, constant or otherwise
     degenerate series gets NULL statistics and status 'not_computable' and never
-    fails the job."""
+    fails the job.
+
+    Spark sums the products of lagged columns per series; only these sums and a series' first few
+    values reach Python, which solves one small system for each lag. Values are taken relative to the
+    mean of their series, which the constant absorbs, so that large levels cost no precision."""
     ship_code(series.sparkSession)
-    keys = list(spec.keys)
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in series.schema.fields if f.name in keys)
-    schema = f"{key_schema}, {ADF_FIELDS}" if keys else ADF_FIELDS
-    time, value = spec.time, spec.value
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time)
-        y = pdf[value].to_numpy(dtype="float64")
-        rows = []
-        for name, data in (("level", y), ("diff1", np.diff(y))):
-            res = adf_test(data)
-            row = {k: pdf[k].iloc[0] for k in keys}
-            row.update(transform=name, **res)
-            rows.append(row)
-        out = pd.DataFrame(rows)
-        for c in ("used_lag", "n_obs"):
-            out[c] = out[c].astype("Int32")
-        out["is_stationary"] = out["is_stationary"].astype("boolean")
-        return out
-
-    return series.select(*keys, time, value).groupBy(*keys).applyInPandas(kernel, schema)
+    by = [*spec.keys, "transform"]
+    value = F.col(spec.value).cast("double").alias("level")
+    previous = F.lag(spec.time).over(spec.window()).isNotNull().alias("follows")
+    alone = (F.count(F.lit(1)).over(spec.whole()) == 1).alias("alone")
+    change = (value - F.lag(value).over(spec.window())).alias("diff1")
+    rows = series.select(*spec.keys, spec.time, value, change, previous, alone)
+    rows = rows.unpivot([*spec.keys, spec.time, "follows", "alone"], ["level", "diff1"], "transform", "v")
+    # The first row has no difference; it stays where it is the only one, so that no series is lost.
+    rows = rows.where(F.col("follows") | (F.col("transform") == "level") | F.col("alone"))
+    w, whole = Window.partitionBy(*by).orderBy(spec.time), Window.partitionBy(*by)
+    rows = rows.select(
+        *by,
+        spec.time,
+        (F.col("v") - F.avg("v").over(whole)).alias("v"),
+        F.row_number().over(w).alias("pos"),
+        F.count(F.lit(1)).over(whole).alias("n"),
+    )
+    longest = series.groupBy(*spec.keys).count().agg(F.max("count")).first()[0] or 0
+    lags = max(min(math.ceil(12 * (longest / 100) ** 0.25), longest // 2 - 2), 0)
+    step = F.col("v") - F.lag("v").over(w)
+    rows = rows.withColumns({"maxlag": _max_lag(F.col("n")), "d0": step, "before": F.lag("v").over(w)})
+    rows = rows.withColumns({f"d{j}": F.lag("d0", j).over(w) for j in range(1, lags + 1)})
+    usable = F.col("pos") > F.col("maxlag") + 1
+
+    def total(value: Column) -> Column:
+        return F.sum(F.when(usable, value))
+
+    def values(kept: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(kept, F.struct("pos", "v"))))
+
+    before, now = F.col("before"), F.col("d0")
+    summed = rows.groupBy(*by).agg(
+        F.first("n").alias("n"),
+        F.first("maxlag").alias("maxlag"),
+        F.count_if(F.col("v").isNull() | F.isnan("v")).alias("missing"),
+        F.array(*[total(now * F.col(f"d{j}")) for j in range(lags + 1)]).alias("steps"),
+        F.array(*[total(before * F.col(f"d{j}")) for j in range(lags + 1)]).alias("levels"),
+        F.array(total(before), total(before * before), total(now)).alias("plain"),
+        values(~usable).alias("head"),
+        values(F.col("pos") >= F.col("n") - F.col("maxlag")).alias("tail"),
+    )
+
+    def solve(*columns: pd.Series) -> pd.DataFrame:
+        found = []
+        for n, maxlag, missing, *arrays in zip(*columns, strict=True):
+            result = None
+            if n >= 4 and maxlag >= 0 and not missing:
+                arrays = [np.array(a, float) for a in arrays]
+                result = adf_from_products(n, maxlag, lagged_products(n, maxlag, *arrays), arrays[-2])
+            found.append(result or {})
+        names = ["adf_stat", "p_value", "used_lag", "n_obs", "crit_1pct", "crit_5pct", "crit_10pct", "is_stationary"]
+        out = pd.DataFrame(found, columns=names)
+        return out.astype({"used_lag": "Int32", "n_obs": "Int32", "is_stationary": "boolean"})
+
+    tested = summed.withColumn(
+        "t", F.pandas_udf(solve, _ADF_TYPE)("n", "maxlag", "missing", "steps", "levels", "plain", "head.v", "tail.v")
+    )
+    status = F.when(F.col("t.adf_stat").isNotNull(), "ok").otherwise("not_computable").alias("status")
+    return tested.select(*by, "t.*", status)
