@@ -13,6 +13,7 @@ from math import comb
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidecast.llm import deobfuscation, personal_data, quality_rules, secrets, sharding, toxicity
@@ -271,3 +272,32 @@ def test_no_documents_hold_no_secrets(spark):
     first, second = (sorted(map(tuple, secrets.find_secrets(docs, f).collect())) for f in forests)
     assert first == second and {r[0] % 2 for r in first} == {1}
     assert secrets.find_secrets(docs.limit(0), forests[0]).collect() == []
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder with vocabulary files")
+def test_edited_counts_equal_the_tokenizer_on_the_new_text(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(8)
+    texts = {i: " ".join(_words(i, rng.randint(0, 900))) + rng.choice(["", " it's 12.5%!", "\n\tÜber élan 漢字"]) for i in range(30)}
+    edits, after = [], dict(texts)
+    for key in texts:
+        for seq in range(3):
+            start = rng.randint(0, len(after[key]))
+            end, new = start + rng.randint(0, 60), rng.choice(["", " ", "new words, ", "é", "x" * 300])
+            edits.append((key, seq, start, end, new))
+            after[key] = after[key][:start] + new + after[key][end:]
+    changes = spark.createDataFrame(edits, "doc_id long, seq int, start int, end int, replacement string")
+    found = {r["doc_id"]: r["tokens_after"] for r in edited_token_counts(_table(spark, list(texts.items())), changes).collect()}
+    assert found == {k: len(tokenizer.encode(t, add_special_tokens=False).ids) for k, t in after.items()}
+
+
+def test_empty_tables_give_no_rows(spark):
+    docs = _table(spark, [(1, "some text")]).withColumn("lang", F.lit("en")).limit(0)
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").limit(0)
+    items = spark.createDataFrame([(1, "What is the sum of 3 and 4 apples?")], "item_id long, text string")
+    measured = quality_rules.measure(docs)
+    assert quality_rules.choose_cutoffs(measured, labels).collect() == []
+    assert near_duplicates(docs).collect() == []
+    assert personal_data.personal_data(docs).collect() == []
+    assert benchmark_leaks(docs, items).collect() == []
+    assert benchmark_leaks(_table(spark, [(1, "some text")]), items.limit(0)).collect() == []
