@@ -81,7 +81,7 @@ def test_error_ranges_are_quantiles_of_all_errors(spark):
     assert got == {1: (11, 1.0, 9.0), 2: (1, 1.0, 1.0)}
 
 
-def test_store_jobs_cover_the_contracted_days(spark, sf0001):
+def test_store_jobs_cover_the_next_thirty_days(spark, sf0001):
     ends = {r["StoreID"]: r["d"] for r in store_features(spark, sf0001).groupBy("StoreID").agg(F.max("Date").alias("d")).collect()}
     expected = {(store, end + dt.timedelta(days=i)) for store, end in ends.items() for i in range(1, 31)}
     ranges = jobs.store_forecast_intervals(spark, sf0001, trees=3).collect()

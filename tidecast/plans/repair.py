@@ -1,13 +1,16 @@
 """What the sales tables don't say directly: a gap-free panel of store sales with errors replaced,
-and what stock-outs cost."""
+what moves sales, and what stock-outs cost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.operators.effects import within_effects
+from tidecast.operators.series import store_daily_rollup
 from tidecast.plans.sqlparts import CLEAN_STORE_DAILY, DISTINCT_SKU_ROWS
 from tidecast.sources import read_store_daily, read_store_sku_daily, read_table
+from tidecast.sources.tables import STORE_DRIVERS
 
 # A value this many times above or below what its weekday suggests is taken for an error.
 SUSPICIOUS = 5
@@ -40,6 +43,16 @@ def store_daily_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("StoreID", "Date", value.alias("StoreNetSales"), "reported_sales", "expected_sales", status.alias("status"))
 
 
+def sales_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far discounts, promotions, stock-outs, marketing, weather and holidays move store sales, apart
+    from store, weekday and month. Effects are on the logarithm of sales, so 0.1 is about 10%."""
+    sales = store_daily_clean_panel(spark, data_dir).where("status = 'reported' and StoreNetSales > 0")
+    sales = sales.select("StoreID", "Date", F.ln("StoreNetSales").alias("log_sales"))
+    inputs = [*STORE_DRIVERS, "IsHoliday"]
+    days = store_daily_rollup(read_store_daily(spark, data_dir)).select("StoreID", "Date", *inputs, "DayOfWeek", "Month")
+    return within_effects(sales.join(days, ["StoreID", "Date"]), "log_sales", inputs, ["StoreID", "DayOfWeek", "Month"])
+
+
 def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue that each store lost to stock-outs, per product.
 
