@@ -33,7 +33,9 @@ from tidecast.session import ship_code
 
 BINS = 64
 # Rows of a block; its working arrays take about 150 bytes a row.
-BLOCK_ROWS = 1 << 15
+BLOCK_ROWS = 1 << 13
+# Fewer rows than this aren't worth another task.
+TASK_ROWS = 1 << 13
 # Trees after which the blocks store their predictions anew; passes apply younger trees again.
 REFRESH = 10
 
@@ -251,6 +253,10 @@ def fit_pooled(rows: DataFrame, target: str, features: tuple[str, ...], models:
         values = np.unique(np.array(cuts[f] or [], float))
         edges.append(values[:-1])
     packed = rows.select("part", target, *features).mapInArrow(_blocks(target, features, edges, starts), "block binary")
+    # Small tables arrive in few partitions; their blocks are dealt to all cores.
+    tasks = min(spark.sparkContext.defaultParallelism, sum(n for n, _ in totals.values()) // TASK_ROWS + 1)
+    if packed.rdd.getNumPartitions() < tasks:
+        packed = packed.repartition(tasks)
     blocks = packed.rdd.map(lambda r: pickle.loads(r["block"])).persist(StorageLevel.MEMORY_AND_DISK)
     # Up to this many tasks, the driver adds up all sums itself; beyond, other tasks do so first.
     steps = 1 if blocks.getNumPartitions() <= 64 else 2
