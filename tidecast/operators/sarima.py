@@ -1,22 +1,31 @@
 """Seasonal ARIMA (with or without regressors) for every series at once.
 
-Each series is packed into one row: arrays of its dates, values and regressors,
-bounded by the number of days however many series there are. The candidate orders
-are exploded over the packed rows (144 rows per series for the default grid) and
-repartitioned so that fits, which are CPU-bound and individually small, spread
-over all tasks instead of being merged into a few by adaptive execution; each row
-is fitted by the numpy kernel of ``sarima_kernel`` in ``mapInPandas``. The best
-candidate per series is a ``min_by`` on (AIC, candidate number), so ties go to the
-earlier candidate and failed fits never win. Every fit carries a ``status``, so
-one degenerate series cannot fail the job.
-
-Model comparison keeps the two evaluation protocols apart: the ARIMA forecast is
-made from one origin for the whole holdout ('fixed_origin'), while seasonal naive
-sees actual values inside the holdout ('rolling_origin').
+Models are fitted from sums of products, in the manner of Hannan and Rissanen, so no series is ever
+gathered in one Python call:
+
+1. Every series is differenced in each way that the orders ask for.
+2. A long autoregression estimates the errors of each differenced series.
+3. Lagged values and lagged errors are multiplied and summed per series. Every order is then solved
+   from these sums: one small matrix serves all orders with the same differencing.
+
+Regressors come first: least squares on the differenced columns, repeated after an autoregression has
+taken the correlation out of the errors. The orders are fitted to what the regressors leave over.
+
+All orders are scored on the same rows, so their AIC values compare. Rows without a target are left out;
+missing regressors count as 0. Every fit carries a ``status``, so one degenerate series cannot fail the
+job: 'too_short' (fewer than about ten weeks), 'constant', or 'not_converged' for a search that stopped
+early, whose parameters still forecast. Autoregressive terms that would make forecasts explode are
+shrunk to the unit circle.
+
+Model comparison keeps the two evaluation protocols apart: the ARIMA forecast is made from one origin
+for the whole holdout ('fixed_origin'), while seasonal naive sees actual values inside the holdout
+('rolling_origin').
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -25,121 +34,240 @@ from pyspark.sql import types as T
 
 from tidecast.functions.metrics import error_metrics
 from tidecast.operators.baselines import rank_by_mae
-from tidecast.operators.sarima_kernel import USABLE, Fit, Order, fit_css, forecast, grid
-from tidecast.session import ship_code
+from tidecast.operators.sarima_orders import Lags, Order, difference_poly, fit_products, forecast_weights
+from tidecast.session import checkpoint_dir, ship_code
 
 DEFAULT_ORDER = Order(2, 0, 2, 1, 1, 1, 7)
-COMMON_START = 17  # 1 + 7 + 2 + 7: the first row every order of the default grid can score
+USABLE = ("ok", "not_converged")
+MIN_SCORED = 20  # rows that a fit needs beside its parameters
+
+# Order columns: non-seasonal p, d, q, seasonal P, D, Q (as sp, sd, sq, since
+# Spark resolves column names case-insensitively) and the period s.
+ORDER_COLS = ["p", "d", "q", "sp", "sd", "sq", "s"]
 
+_NUMBERS = T.ArrayType(T.DoubleType())
+# What a forecast needs: the last values and errors, and their weights in the next value.
+_STATE = T.StructType([T.StructField(c, _NUMBERS) for c in ("values", "value_weights", "errors", "error_weights")])
 FIT_FIELDS = [
     T.StructField("candidate", T.IntegerType()),
     T.StructField("model", T.StringType()),
-    T.StructField("p", T.IntegerType()),
-    T.StructField("d", T.IntegerType()),
-    T.StructField("q", T.IntegerType()),
-    T.StructField("sp", T.IntegerType()),
-    T.StructField("sd", T.IntegerType()),
-    T.StructField("sq", T.IntegerType()),
-    T.StructField("s", T.IntegerType()),
+    *[T.StructField(c, T.IntegerType()) for c in ORDER_COLS],
     T.StructField("status", T.StringType()),
     T.StructField("aic", T.DoubleType()),
     T.StructField("sigma2", T.DoubleType()),
     T.StructField("n_obs", T.IntegerType()),
     T.StructField("start", T.IntegerType()),
     T.StructField("params", T.MapType(T.StringType(), T.DoubleType())),
+    T.StructField("state", _STATE),
 ]
-# Order columns: non-seasonal p, d, q, seasonal P, D, Q (as sp, sd, sq, since
-# Spark resolves column names case-insensitively) and the period s.
-ORDER_COLS = ["p", "d", "q", "sp", "sd", "sq", "s"]
-
 
-def _order_values(o: Order) -> list[int]:
-    return [o.p, o.d, o.q, o.P, o.D, o.Q, o.s]
 
-
-def pack_series(df: DataFrame, keys: tuple[str, ...], time: str, value: str, exog: tuple[str, ...] = ()) -> DataFrame:
-    """One row per series: ``_dates``, ``_y`` and (with regressors) ``_x`` arrays in
-    time order. A series is bounded by the calendar, so the arrays stay small."""
-    rows = df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(time, value, *exog))).alias("_r"))
-    cols = [
-        F.transform("_r", lambda r: r[time]).alias("_dates"),
-        F.transform("_r", lambda r: r[value].cast("double")).alias("_y"),
-    ]
-    if exog:
-        cols.append(F.transform("_r", lambda r: F.array(*[r[c].cast("double") for c in exog])).alias("_x"))
-    return rows.select(*keys, *cols)
-
-
-def _orders_column(orders: list[Order]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("candidate"),
-                *[F.lit(v).alias(c) for c, v in zip(ORDER_COLS, _order_values(o))],
-            )
-            for i, o in enumerate(orders)
-        ]
+def _product_sums(columns: list[Column], used: Column) -> Column:
+    """Sums over the ``used`` rows of the products of all pairs of columns, row by row of the upper triangle."""
+    pairs = [a * b for i, a in enumerate(columns) for b in columns[i:]]
+    return F.array(*[F.sum(F.when(used, pair)) for pair in pairs])
+
+
+def _square(sums, size: int) -> np.ndarray:
+    out = np.zeros((size, size))
+    out[np.triu_indices(size)] = np.asarray(sums, float)
+    return out + np.triu(out, 1).T
+
+
+@F.pandas_udf(_NUMBERS)
+def _regress(sums: pd.Series) -> pd.Series:
+    """Least squares of the first column on the others from their product sums. Columns without
+    variation get NULL, and so do all of them where no row was summed."""
+
+    def solve(values) -> list:
+        size = int(math.sqrt(2 * len(values)))
+        if pd.isna(values[0]):
+            return [None] * (size - 1)
+        products = _square(values, size)
+        spread = np.sqrt(np.maximum(np.diag(products), 0.0))
+        kept = np.flatnonzero(spread[1:] > 1e-9) + 1
+        scale = np.where(spread > 0, spread, 1.0)
+        scaled = products / np.outer(scale, scale)
+        beta = np.linalg.lstsq(scaled[np.ix_(kept, kept)], scaled[kept, 0], rcond=1e-10)[0]
+        out = [None] * (size - 1)
+        for column, b in zip(kept, beta):
+            out[column - 1] = float(b * spread[0] / spread[column])
+        return out
+
+    return sums.map(solve)
+
+
+def _explained(coefs: Column, columns: list[Column]) -> Column:
+    """What the columns explain by ``coefs``; missing coefficients and values add nothing."""
+    return sum((F.coalesce(coefs[i] * c, F.lit(0.0)) for i, c in enumerate(columns)), F.lit(0.0))
+
+
+def _training_rows(series: DataFrame, keys: tuple[str, ...], time: str, value: str, exog: tuple[str, ...], holdout: int) -> DataFrame:
+    """Rows with ``pos``, their place in the series, ``n``, the length of its training part, the
+    target ``y`` and the regressors ``x``; written once, since every pass reads them."""
+    w, whole = Window.partitionBy(*keys).orderBy(time), Window.partitionBy(*keys)
+    rows = series.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double"))).select(
+        *keys,
+        F.col(time).alias("_time"),
+        F.row_number().over(w).alias("pos"),
+        F.greatest(F.count(F.lit(1)).over(whole) - holdout, F.lit(0)).alias("n"),
+        F.col(value).cast("double").alias("y"),
+        F.array(*[F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in exog]).cast("array<double>").alias("x"),
     )
+    checkpoint_dir(series.sparkSession)
+    return rows.checkpoint()
+
+
+def _differenced(column: str, d: int, D: int, s: int, w) -> Column:
+    terms = [F.lag(column, lag).over(w) * float(c) for lag, c in enumerate(difference_poly(d, D, s)) if c]
+    return sum(terms[1:], terms[0])
+
+
+def regressor_effects(rows: DataFrame, keys: tuple[str, ...], n_exog: int, order: Order) -> DataFrame:
+    """Effects ``beta`` of the regressors of each series, by generalised least squares on columns
+    differenced as ``order`` says. NULL for a regressor that vanishes in differencing."""
+    w, s = Window.partitionBy(*keys).orderBy("pos"), order.s
+    names = [f"v{i}" for i in range(n_exog + 1)]
+    levels = rows.select(*keys, "pos", "n", F.col("y").alias("v0"), *[F.col("x")[i].alias(f"v{i + 1}") for i in range(n_exog)])
+    changes = levels.select(*keys, "pos", "n", *[_differenced(c, order.d, order.D, s, w).alias(c) for c in names])
+    columns = [F.col(c) for c in names]
+    first = order.d + s * order.D
+    used = (F.col("pos") > first) & (F.col("pos") <= F.col("n"))
+    plain = changes.groupBy(*keys).agg(_product_sums(columns, used).alias("sums")).select(*keys, _regress("sums").alias("beta")).checkpoint()
+
+    # The errors' dependence on the week before, taken out of the target and of every regressor alike.
+    span = s + 1
+    errors = changes.join(plain, list(keys)).select(*keys, "pos", "n", (columns[0] - _explained(F.col("beta"), columns[1:])).alias("u"))
+    lagged = errors.select(*keys, "pos", "n", *[F.lag("u", j).over(w).alias(f"u{j}") for j in range(span + 1)])
+    used = (F.col("pos") > first + span) & (F.col("pos") <= F.col("n"))
+    memory = lagged.groupBy(*keys).agg(_product_sums([F.col(f"u{j}") for j in range(span + 1)], used).alias("sums"))
+    memory = memory.select(*keys, _regress("sums").alias("memory")).checkpoint()
+    packed = changes.select(*keys, "pos", "n", F.array(*names).alias("v"))
+    packed = packed.select("*", *[F.lag("v", j).over(w).alias(f"l{j}") for j in range(1, span + 1)]).join(memory, list(keys))
+    whitened = packed.select(
+        *keys,
+        "pos",
+        "n",
+        *[(F.col("v")[i] - _explained(F.col("memory"), [F.col(f"l{j}")[i] for j in range(1, span + 1)])).alias(c) for i, c in enumerate(names)],
+    )
+    return whitened.groupBy(*keys).agg(_product_sums(columns, used).alias("sums")).select(*keys, _regress("sums").alias("beta")).checkpoint()
 
 
-def _key_fields(df: DataFrame, keys: tuple[str, ...]) -> list[T.StructField]:
-    return [f for f in df.schema.fields if f.name in keys]
-
-
-def _arrays(row, holdout: int, with_x: bool):
-    y = np.asarray(row["_y"], dtype="float64")
-    x = np.vstack([np.asarray(v, dtype="float64") for v in row["_x"]]) if with_x and len(row["_x"]) else None
-    n_train = max(len(y) - holdout, 0)
-    return y, x, n_train
+def _long_lags(s: int) -> list[int]:
+    """Lags of the autoregression that estimates the errors: a period and a day, then the days around
+    each further period up to the fourth."""
+    return [*range(1, s + 2), *[j * s + i for j in (2, 3) for i in (-1, 0, 1)], 4 * s]
 
 
 def fit_orders(
-    packed: DataFrame,
+    series: DataFrame,
     keys: tuple[str, ...],
+    time: str,
+    value: str,
     orders: list[Order],
     holdout: int = 90,
-    start: int | None = None,
     exog: tuple[str, ...] = (),
-    tasks: int | None = None,
+    max_iter: int = 60,
 ) -> DataFrame:
-    """Fit every order to the training part (all but the last ``holdout`` rows) of
-    every packed series. One output row per (series, candidate). Status 'not_converged'
-    marks parameters of a search that stopped early; regressors that vanish after
-    differencing have NULL in ``params``."""
-    spark = packed.sparkSession
-    ship_code(spark)
-    exog_names = list(exog)
-    with_x = bool(exog)
-    work = packed.withColumn("_o", F.explode(_orders_column(orders)))
-    n_tasks = tasks or max(spark.sparkContext.defaultParallelism * 4, 8)
-    work = work.repartition(n_tasks, *keys, F.col("_o.candidate"))
-    schema = T.StructType(_key_fields(packed, keys) + FIT_FIELDS)
-
-    def kernel(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                o = row["_o"]
-                order = Order(*[int(o[c]) for c in ORDER_COLS])
-                y, x, n_train = _arrays(row, holdout, with_x)
-                fit = fit_css(y[:n_train], order, x[:n_train] if x is not None else None, exog_names, start)
-                rec = {k: row[k] for k in keys}
-                rec.update(
-                    candidate=int(o["candidate"]),
-                    model=order.label,
-                    **{c: int(o[c]) for c in ORDER_COLS},
-                    status=fit.status,
-                    aic=fit.aic,
-                    sigma2=fit.sigma2,
-                    n_obs=fit.n_obs,
-                    start=fit.start,
-                    params=fit.params if fit.status in USABLE else None,
-                )
-                out.append(rec)
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
-
-    cols = [*keys, "_o", "_y"] + (["_x"] if with_x else [])
-    return work.select(*cols).mapInPandas(kernel, schema)
+    """Fit every order to the training part (all but the last ``holdout`` rows) of every series: one
+    row per series and order. With regressors, all orders must difference alike. Regressors that vanish
+    after differencing have NULL in ``params``."""
+    ship_code(series.sparkSession)
+    lags, s = Lags.of(orders), orders[0].s
+    ways = sorted({(o.d, o.D) for o in orders})
+    rows = _training_rows(series, keys, time, value, exog, holdout)
+    if exog:
+        if len(ways) > 1:
+            raise ValueError("orders with regressors must difference alike")
+        rows = rows.join(regressor_effects(rows, keys, len(exog), orders[0]), list(keys))
+        rows = rows.withColumn("y", F.col("y") - _explained(F.col("beta"), [F.col("x")[i] for i in range(len(exog))]))
+    else:
+        rows = rows.withColumn("beta", F.array().cast("array<double>"))
+
+    by = [*keys, "d", "sd"]
+    w = Window.partitionBy(*keys).orderBy("pos")
+    changes = rows.select(*keys, "pos", "n", "y", "beta", *[_differenced("y", d, D, s, w).alias(f"w{d}_{D}") for d, D in ways])
+    way = F.explode(F.array(*[F.struct(F.lit(d).alias("d"), F.lit(D).alias("sd"), F.col(f"w{d}_{D}").alias("w")) for d, D in ways]))
+    changes = changes.select(*keys, "pos", "n", "y", "beta", way.alias("c")).select(*keys, "pos", "n", "y", "beta", "c.*")
+    w = Window.partitionBy(*by).orderBy("pos")
+    long = _long_lags(s)
+    first = max(d + s * D for d, D in ways) + long[-1]
+    changes = changes.select("*", *[F.lag("w", j).over(w).alias(f"w{j}") for j in long])
+    inputs = [F.lit(1.0), *[F.col(f"w{j}") for j in long]]
+    used = (F.col("pos") > first) & (F.col("pos") <= F.col("n"))
+    memory = changes.groupBy(*by).agg(_product_sums([F.col("w"), *inputs], used).alias("sums"))
+    memory = memory.select(*by, _regress("sums").alias("memory")).checkpoint()
+    error = F.when(F.col("pos") > first, F.col("w") - _explained(F.col("memory"), inputs))
+    shocks = changes.join(memory, by).select(*by, "pos", "n", "y", "beta", "w", error.alias("e"))
+
+    start = first + max([0, *lags.errors])
+    n_values = max(d + s * D for d, D in ways) + lags.values[-1]
+    n_errors = max([0, *lags.errors])
+    value_cols, error_cols = [f"w{j}" for j in lags.values], [f"e{j}" for j in lags.errors]
+    lagged = shocks.select(
+        *by,
+        "pos",
+        "n",
+        "y",
+        "beta",
+        "e",
+        *[F.lag("w", j).over(w).alias(c) for j, c in zip(lags.values, value_cols)],
+        *[F.lag("e", j).over(w).alias(c) for j, c in zip(lags.errors, error_cols)],
+    )
+    trained = F.col("pos") <= F.col("n")
+
+    def last(column: str, count: int) -> Column:
+        kept = F.when(trained & (F.col("pos") > F.col("n") - count), F.struct("pos", column))
+        return F.transform(F.sort_array(F.collect_list(kept)), lambda r: r[column])
+
+    summed = lagged.groupBy(*by).agg(
+        F.first("n").alias("n"),
+        F.first("beta").alias("beta"),
+        (F.min(F.when(trained, F.col("y"))) == F.max(F.when(trained, F.col("y")))).alias("flat"),
+        F.var_pop(F.when(trained, F.col("y"))).alias("variance"),
+        _product_sums([F.col(c) for c in [*value_cols, *error_cols]], F.col("pos").between(start + 1, F.col("n"))).alias("sums"),
+        last("y", n_values).alias("values"),
+        last("e", n_errors).alias("errors"),
+    )
+    key_fields = [f for f in series.schema.fields if f.name in keys]
+    numbered = list(enumerate(orders))
+    names = list(exog)
+
+    def solve(batches):
+        for batch in batches:
+            for (d, D), part in batch.groupby(["d", "sd"]):
+                wanted = [(i, o) for i, o in numbered if (o.d, o.D) == (d, D)]
+                yield _solved(part, keys, wanted, lags, start, names, max_iter, n_values, n_errors)
+
+    schema = T.StructType(key_fields + FIT_FIELDS)
+    return summed.mapInPandas(solve, schema)
+
+
+def _solved(part: pd.DataFrame, keys, wanted, lags: Lags, start: int, exog: list[str], max_iter: int, n_values: int, n_errors: int) -> pd.DataFrame:
+    """Fits of the ``wanted`` orders for the series of ``part``, which share one differencing."""
+    size = len(lags.values) + len(lags.errors)
+    rows = part.to_dict("records")
+    for row in rows:
+        flat = row["flat"] is not None and bool(row["flat"])
+        row["status"] = "constant" if flat else "too_short" if row["n"] - start < MIN_SCORED + size + len(exog) else None
+    healthy = [row for row in rows if row["status"] is None]
+    products = np.array([_square(row["sums"], size) for row in healthy]).reshape(-1, size, size)
+    out = []
+    for candidate, o in wanted:
+        about = dict(candidate=candidate, model=o.label, start=start, **dict(zip(ORDER_COLS, (o.p, o.d, o.q, o.P, o.D, o.Q, o.s))))
+        out += [{k: row[k] for k in keys} | about | dict(status=row["status"], n_obs=0, params=None, state=None) for row in rows if row["status"]]
+        for row, theta, squares, done in zip(healthy, *fit_products(products, o, lags, max_iter)):
+            n = int(row["n"]) - start
+            # A perfect fit would have an infinite likelihood; its error is kept above rounding.
+            sigma2 = max(squares / n, 1e-12 * row["variance"])
+            aic = n * (math.log(2 * math.pi * sigma2) + 1) + 2 * (o.n_arma + len(exog) + 1)
+            params = {name: None if b is None or np.isnan(b) else float(b) for name, b in zip(exog, row["beta"])}
+            params |= dict(zip(o.param_names(), map(float, theta))) | {"sigma2": float(sigma2)}
+            value_weights, error_weights = forecast_weights(theta, o, n_values, n_errors)
+            state = dict(values=row["values"], value_weights=value_weights, errors=row["errors"], error_weights=error_weights)
+            fit = dict(status="ok" if done else "not_converged", aic=aic, sigma2=sigma2, n_obs=n, params=params, state=state)
+            out.append({k: row[k] for k in keys} | about | fit)
+    return pd.DataFrame(out, columns=[*keys, *[f.name for f in FIT_FIELDS]])
 
 
 def best_fit(fits: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -158,66 +286,49 @@ def best_fit(fits: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return agg.select(*keys, *[c.alias(name) for name, c in best.items()], "n_candidates", "n_fitted")
 
 
-def _fit_from_row(row, exog_names: list[str]) -> Fit:
-    order = Order(*[int(row[c]) for c in ORDER_COLS])
-    params = dict(row["params"]) if row["params"] is not None else {}
-    beta = np.array([params.get(nm, 0.0) or 0.0 for nm in exog_names])
-    arma = np.array([params[nm] for nm in order.param_names()]) if order.n_arma else np.zeros(0)
-    return Fit(order, row["status"], params, row["aic"], row["sigma2"], int(row["n_obs"]), 0, int(row["start"]), beta, arma)
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def forecasts(fits: DataFrame, steps: int) -> Column:
+    """Array of the next ``steps`` values after the training part, regressors left out; NULL without a fit."""
+    state = fits["state"]
+    n_values, n_errors = F.size(state["value_weights"]), F.size(state["error_weights"])
+    errors = F.concat(state["errors"], F.array_repeat(F.lit(0.0), steps))  # future errors are expected to be 0
+
+    def extend(values: Column, step: Column) -> Column:
+        known = _dot(F.slice(values, step, n_values), state["value_weights"])
+        return F.concat(values, F.array(known + _dot(F.slice(errors, step, n_errors), state["error_weights"])))
+
+    grown = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), state["values"], extend)
+    return F.slice(grown, n_values + 1, steps)
 
 
 def forecast_holdout(
-    packed: DataFrame,
+    series: DataFrame,
     fits: DataFrame,
     keys: tuple[str, ...],
+    time: str,
+    value: str,
     holdout: int = 90,
     exog: tuple[str, ...] = (),
     future_exog: DataFrame | None = None,
-    out: str = "yhat",
 ) -> DataFrame:
-    """One-shot forecasts of each series' last ``holdout`` rows from its fitted
-    model, made at the end of the training part: ``(keys, Date, model, yhat)``.
-    A series whose fit failed has no forecast.
-    Regressor values for the holdout come from the packed series, or from
-    ``future_exog`` (packed the same way, one row per series) when supplied."""
-    ship_code(packed.sparkSession)
-    exog_names = list(exog)
-    fit_cols = ["model", *ORDER_COLS, "status", "aic", "sigma2", "n_obs", "start", "params"]
-    if not keys:
-        raise ValueError("forecast_holdout needs series keys; give a single series a constant key column")
-    joined = packed.join(fits.where(F.col("status").isin(*USABLE)).select(*keys, *fit_cols), list(keys))
+    """Forecasts of each series' last ``holdout`` rows, all made at the end of its training part:
+    ``(keys, time, model, yhat)``. A series whose fit failed has no forecast.
+    Regressor values for the holdout come from the series, or from ``future_exog``, which has
+    ``keys``, ``time`` and the regressors, when supplied."""
+    back = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(time).desc()))
+    known = series.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
+    test = known.withColumn("_back", back).where(F.col("_back") <= holdout)
+    test = test.select(*keys, time, "_back", *([] if future_exog is not None else exog))
     if future_exog is not None:
-        joined = joined.join(future_exog.select(*keys, F.col("_x").alias("_fx")), list(keys))
-    key_fields = _key_fields(packed, keys)
-    schema = T.StructType(
-        key_fields
-        + [T.StructField("Date", T.DateType()), T.StructField("model", T.StringType()), T.StructField(out, T.DoubleType())]
-    )
-    with_x = bool(exog)
-    with_fx = future_exog is not None
-
-    def kernel(batches):
-        for pdf in batches:
-            rows = []
-            for _, row in pdf.iterrows():
-                y, x, n_train = _arrays(row, holdout, with_x)
-                dates = list(row["_dates"])[n_train:]
-                if not dates:
-                    continue
-                fit = _fit_from_row(row, exog_names)
-                x_hist = x[:n_train] if x is not None else None
-                if with_fx:
-                    x_fut = np.vstack([np.asarray(v, dtype="float64") for v in row["_fx"]])[-len(dates):]
-                else:
-                    x_fut = x[n_train:] if x is not None else None
-                yhat = forecast(y[:n_train], fit, len(dates), x_hist, x_fut)
-                for dte, v in zip(dates, yhat):
-                    rec = {k: row[k] for k in keys}
-                    rec.update(Date=dte, model=row["model"], **{out: float(v) if np.isfinite(v) else None})
-                    rows.append(rec)
-            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
-
-    return joined.mapInPandas(kernel, schema)
+        test = test.join(future_exog.select(*keys, time, *exog), [*keys, time], "left")
+    usable = fits.where(F.col("status").isin(*USABLE))
+    usable = usable.select(*keys, "model", "params", forecasts(usable, holdout).alias("_next"))
+    effect = sum((F.coalesce(F.col("params")[c] * F.col(c), F.lit(0.0)) for c in exog), F.lit(0.0))
+    yhat = F.get("_next", F.lit(holdout) - F.col("_back")) + effect
+    return test.join(usable, list(keys)).select(*keys, time, "model", yhat.alias("yhat"))
 
 
 def compare_with_seasonal_naive(
