@@ -62,10 +62,14 @@ FIT_FIELDS = [
 ]
 
 
-def _product_sums(columns: list[Column], used: Column) -> Column:
+# Expressions of hundreds of terms are written as SQL text: built from columns one by one, they take
+# the driver longer than the query.
+
+
+def _product_sums(columns: list[str], used: str) -> Column:
     """Sums over the ``used`` rows of the products of all pairs of columns, row by row of the upper triangle."""
-    pairs = [a * b for i, a in enumerate(columns) for b in columns[i:]]
-    return F.array(*[F.sum(F.when(used, pair)) for pair in pairs])
+    pairs = [f"{a} * {b}" for i, a in enumerate(columns) for b in columns[i:]]
+    return F.expr(f"array({', '.join(f'sum({pair}) FILTER (WHERE {used})' for pair in pairs)})")
 
 
 def _square(sums, size: int) -> np.ndarray:
@@ -97,9 +101,14 @@ def _regress(sums: pd.Series) -> pd.Series:
     return sums.map(solve)
 
 
-def _explained(coefs: Column, columns: list[Column]) -> Column:
+def _explained(coefs: str, columns: list[str]) -> str:
     """What the columns explain by ``coefs``; missing coefficients and values add nothing."""
-    return sum((F.coalesce(coefs[i] * c, F.lit(0.0)) for i, c in enumerate(columns)), F.lit(0.0))
+    return "(" + " + ".join(f"coalesce({coefs}[{i}] * {c}, 0D)" for i, c in enumerate(columns)) + ")"
+
+
+def _lagged(columns: dict[str, tuple[str, int]], by: list[str]) -> list[str]:
+    """For each ``name -> (column, lag)``, the column's value that many rows earlier in its series."""
+    return [f"lag({c}, {lag}) OVER (PARTITION BY {', '.join(by)} ORDER BY pos) AS {name}" for name, (c, lag) in columns.items()]
 
 
 def _training_rows(series: DataFrame, keys: tuple[str, ...], time: str, value: str, exog: tuple[str, ...], holdout: int) -> DataFrame:
@@ -118,39 +127,36 @@ def _training_rows(series: DataFrame, keys: tuple[str, ...], time: str, value: s
     return rows.checkpoint()
 
 
-def _differenced(column: str, d: int, D: int, s: int, w) -> Column:
-    terms = [F.lag(column, lag).over(w) * float(c) for lag, c in enumerate(difference_poly(d, D, s)) if c]
-    return sum(terms[1:], terms[0])
+def _differenced(column: str, d: int, D: int, s: int, by: list[str]) -> str:
+    over = f"OVER (PARTITION BY {', '.join(by)} ORDER BY pos)"
+    return " + ".join(f"{c} * lag({column}, {lag}) {over}" for lag, c in enumerate(difference_poly(d, D, s)) if c)
 
 
 def regressor_effects(rows: DataFrame, keys: tuple[str, ...], n_exog: int, order: Order) -> DataFrame:
     """Effects ``beta`` of the regressors of each series, by generalised least squares on columns
     differenced as ``order`` says. NULL for a regressor that vanishes in differencing."""
-    w, s = Window.partitionBy(*keys).orderBy("pos"), order.s
+    by, s = list(keys), order.s
     names = [f"v{i}" for i in range(n_exog + 1)]
-    levels = rows.select(*keys, "pos", "n", F.col("y").alias("v0"), *[F.col("x")[i].alias(f"v{i + 1}") for i in range(n_exog)])
-    changes = levels.select(*keys, "pos", "n", *[_differenced(c, order.d, order.D, s, w).alias(c) for c in names])
-    columns = [F.col(c) for c in names]
+    levels = rows.selectExpr(*by, "pos", "n", "y AS v0", *[f"x[{i}] AS v{i + 1}" for i in range(n_exog)])
+    changes = levels.selectExpr(*by, "pos", "n", *[f"{_differenced(c, order.d, order.D, s, by)} AS {c}" for c in names])
     first = order.d + s * order.D
-    used = (F.col("pos") > first) & (F.col("pos") <= F.col("n"))
-    plain = changes.groupBy(*keys).agg(_product_sums(columns, used).alias("sums")).select(*keys, _regress("sums").alias("beta")).checkpoint()
 
+    def fitted(table: DataFrame, columns: list[str], start: int, name: str) -> DataFrame:
+        sums = table.groupBy(*by).agg(_product_sums(columns, f"pos > {start} AND pos <= n").alias("sums"))
+        return sums.select(*by, _regress("sums").alias(name)).checkpoint()
+
+    plain = fitted(changes, names, first, "beta")
     # The errors' dependence on the week before, taken out of the target and of every regressor alike.
     span = s + 1
-    errors = changes.join(plain, list(keys)).select(*keys, "pos", "n", (columns[0] - _explained(F.col("beta"), columns[1:])).alias("u"))
-    lagged = errors.select(*keys, "pos", "n", *[F.lag("u", j).over(w).alias(f"u{j}") for j in range(span + 1)])
-    used = (F.col("pos") > first + span) & (F.col("pos") <= F.col("n"))
-    memory = lagged.groupBy(*keys).agg(_product_sums([F.col(f"u{j}") for j in range(span + 1)], used).alias("sums"))
-    memory = memory.select(*keys, _regress("sums").alias("memory")).checkpoint()
-    packed = changes.select(*keys, "pos", "n", F.array(*names).alias("v"))
-    packed = packed.select("*", *[F.lag("v", j).over(w).alias(f"l{j}") for j in range(1, span + 1)]).join(memory, list(keys))
-    whitened = packed.select(
-        *keys,
-        "pos",
-        "n",
-        *[(F.col("v")[i] - _explained(F.col("memory"), [F.col(f"l{j}")[i] for j in range(1, span + 1)])).alias(c) for i, c in enumerate(names)],
+    errors = changes.join(plain, by).selectExpr(*by, "pos", "n", f"v0 - {_explained('beta', names[1:])} AS u")
+    lagged = {f"u{j}": ("u", j) for j in range(span + 1)}
+    memory = fitted(errors.selectExpr(*by, "pos", "n", *_lagged(lagged, by)), list(lagged), first + span, "memory")
+    lagged = {f"l{j}": ("v", j) for j in range(1, span + 1)}
+    packed = changes.selectExpr(*by, "pos", "n", f"array({', '.join(names)}) AS v").selectExpr("*", *_lagged(lagged, by))
+    whitened = packed.join(memory, by).selectExpr(
+        *by, "pos", "n", *[f"v[{i}] - {_explained('memory', [f'{c}[{i}]' for c in lagged])} AS {name}" for i, name in enumerate(names)]
     )
-    return whitened.groupBy(*keys).agg(_product_sums(columns, used).alias("sums")).select(*keys, _regress("sums").alias("beta")).checkpoint()
+    return fitted(whitened, names, first + span, "beta")
 
 
 def _long_lags(s: int) -> list[int]:
@@ -180,40 +186,30 @@ def fit_orders(
         if len(ways) > 1:
             raise ValueError("orders with regressors must difference alike")
         rows = rows.join(regressor_effects(rows, keys, len(exog), orders[0]), list(keys))
-        rows = rows.withColumn("y", F.col("y") - _explained(F.col("beta"), [F.col("x")[i] for i in range(len(exog))]))
+        rows = rows.withColumn("y", F.expr(f"y - {_explained('beta', [f'x[{i}]' for i in range(len(exog))])}"))
     else:
         rows = rows.withColumn("beta", F.array().cast("array<double>"))
 
     by = [*keys, "d", "sd"]
-    w = Window.partitionBy(*keys).orderBy("pos")
-    changes = rows.select(*keys, "pos", "n", "y", "beta", *[_differenced("y", d, D, s, w).alias(f"w{d}_{D}") for d, D in ways])
-    way = F.explode(F.array(*[F.struct(F.lit(d).alias("d"), F.lit(D).alias("sd"), F.col(f"w{d}_{D}").alias("w")) for d, D in ways]))
-    changes = changes.select(*keys, "pos", "n", "y", "beta", way.alias("c")).select(*keys, "pos", "n", "y", "beta", "c.*")
-    w = Window.partitionBy(*by).orderBy("pos")
+    kept = ["pos", "n", "y", "beta"]
+    changes = rows.selectExpr(*keys, *kept, *[f"{_differenced('y', d, D, s, list(keys))} AS w{d}_{D}" for d, D in ways])
+    way = ", ".join(f"struct({d} AS d, {D} AS sd, w{d}_{D} AS w)" for d, D in ways)
+    changes = changes.selectExpr(*keys, *kept, f"inline(array({way}))")
     long = _long_lags(s)
     first = max(d + s * D for d, D in ways) + long[-1]
-    changes = changes.select("*", *[F.lag("w", j).over(w).alias(f"w{j}") for j in long])
-    inputs = [F.lit(1.0), *[F.col(f"w{j}") for j in long]]
-    used = (F.col("pos") > first) & (F.col("pos") <= F.col("n"))
-    memory = changes.groupBy(*by).agg(_product_sums([F.col("w"), *inputs], used).alias("sums"))
+    lagged = {f"w{j}": ("w", j) for j in long}
+    changes = changes.selectExpr("*", *_lagged(lagged, by))
+    inputs = ["1D", *lagged]
+    memory = changes.groupBy(*by).agg(_product_sums(["w", *inputs], f"pos > {first} AND pos <= n").alias("sums"))
     memory = memory.select(*by, _regress("sums").alias("memory")).checkpoint()
-    error = F.when(F.col("pos") > first, F.col("w") - _explained(F.col("memory"), inputs))
-    shocks = changes.join(memory, by).select(*by, "pos", "n", "y", "beta", "w", error.alias("e"))
+    error = f"CASE WHEN pos > {first} THEN w - {_explained('memory', inputs)} END AS e"
+    shocks = changes.join(memory, by).selectExpr(*by, *kept, "w", error)
 
-    start = first + max([0, *lags.errors])
-    n_values = max(d + s * D for d, D in ways) + lags.values[-1]
     n_errors = max([0, *lags.errors])
-    value_cols, error_cols = [f"w{j}" for j in lags.values], [f"e{j}" for j in lags.errors]
-    lagged = shocks.select(
-        *by,
-        "pos",
-        "n",
-        "y",
-        "beta",
-        "e",
-        *[F.lag("w", j).over(w).alias(c) for j, c in zip(lags.values, value_cols)],
-        *[F.lag("e", j).over(w).alias(c) for j, c in zip(lags.errors, error_cols)],
-    )
+    start = first + n_errors
+    n_values = max(d + s * D for d, D in ways) + lags.values[-1]
+    products = {f"w{j}": ("w", j) for j in lags.values} | {f"e{j}": ("e", j) for j in lags.errors}
+    lagged = shocks.selectExpr(*by, *kept, "e", *_lagged(products, by))
     trained = F.col("pos") <= F.col("n")
 
     def last(column: str, count: int) -> Column:
@@ -225,7 +221,7 @@ def fit_orders(
         F.first("beta").alias("beta"),
         (F.min(F.when(trained, F.col("y"))) == F.max(F.when(trained, F.col("y")))).alias("flat"),
         F.var_pop(F.when(trained, F.col("y"))).alias("variance"),
-        _product_sums([F.col(c) for c in [*value_cols, *error_cols]], F.col("pos").between(start + 1, F.col("n"))).alias("sums"),
+        _product_sums(list(products), f"pos > {start} AND pos <= n").alias("sums"),
         last("y", n_values).alias("values"),
         last("e", n_errors).alias("errors"),
     )
