@@ -49,6 +49,29 @@ def test_constant_tiny_and_missing_inputs():
     assert np.allclose(one.predict(np.array([[9.0, np.nan], [0.0, 1.0]])), 5.0)
 
 
+def test_sums_of_one_sibling_and_features_counted_together_give_every_node():
+    rng = np.random.default_rng(3)
+    bins = np.stack([rng.integers(0, k, 500) for k in (64, 2, 7, 40)]).astype(np.uint8)
+    edges = [np.arange(k - 1.0) for k in (64, 2, 7, 40)]
+    groups, left = B.joined_features(edges, B.WIDE), rng.normal(size=(1, 500)).astype(np.float32)
+    assert len(groups) == 2
+    block = B.Block(B.joined(bins, groups), left, np.array([0, 500]))
+    tree = B.Tree(np.array([0, 2, 3]), np.array([20, 3, 9]), np.zeros(4))
+    every = [np.ones(4, bool)]
+
+    def summed(level: int, small: np.ndarray) -> np.ndarray:
+        return block.sums([B.Settings()], every, groups, B.Pass([[]], [tree], level, [small], False))[0]
+
+    sums = summed(0, np.zeros(0, bool))
+    for level, small in ((1, np.array([True, False])), (2, np.array([False, True, True, False]))):
+        sums = B.with_siblings(summed(level, small), sums, small)
+        node = tree.leaves(bins, level)
+        for at, f in np.ndindex(2**level, 4):
+            here = node == at
+            assert (sums[0, at, f] == np.bincount(bins[f][here], minlength=B.BINS)).all()
+            assert np.allclose(sums[1, at, f], np.bincount(bins[f][here], left[0][here], B.BINS))
+
+
 @pytest.fixture(scope="module")
 def parts(spark):
     a, b, y = _rows(600)
