@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidecast.operators import features as X
+from tidecast.operators import sku as K
 from tidecast.operators import trees as T
 from tidecast.operators.quantiles import exact_quantiles
 from tidecast.operators.series import SeriesSpec, store_daily_rollup
@@ -174,3 +175,12 @@ def test_approx_distinct_skus_within_five_percent(spark, sf001):
     exact = {(r[0], r[1]): r[2] for r in exact.collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_a_larger_sku_table_goes_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(K, "TASK_ROWS", 100)
+    rows = spark.range(4000).selectExpr("id % 50 AS StoreID", "id AS SKUID")
+    found = K.distinct_sku_rows(rows.union(rows), "StoreID", "SKUID").groupBy(F.spark_partition_id()).count()
+    sizes = [r["count"] for r in found.collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 200
