@@ -141,3 +141,17 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, folder_tables):
     totals = daily_rollup.stream_daily_rollup(spark, folder_tables).select("Date", "ChainUnits", "n_rows", "n_stores")
     whole = daily_rollup.stream_daily_rollup(spark, sf0001).select("Date", "ChainUnits", "n_rows", "n_stores")
     assert _rows(totals) == _rows(whole)
+
+
+def test_small_files_share_a_batch(spark, folder_tables, scratch):
+    runs = {"updates": (daily_rollup.run_daily_rollup, feed_quality.run_feed_quality), "quarantine": (feed_upsert.run_feed_upsert,)}
+    for written, jobs in runs.items():
+        for run in jobs:
+            out = run(spark, folder_tables, os.path.join(scratch, run.__name__))
+            assert [f for f in os.listdir(os.path.join(out, written)) if f.startswith("batch=")] == ["batch=0"]
+
+
+def test_feed_upsert_takes_a_first_batch_of_invalid_rows_alone(spark, folder_tables):
+    merged = merge_feed(read_store_daily(spark, folder_tables, nan_as_null=False), parsed_feed(spark, folder_tables))
+    out = feed_upsert.run_feed_upsert(spark, folder_tables, files_per_batch=1)
+    assert _rows(feed_upsert.read_merged(spark, out)) == _rows(merged)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidecast.operators.upsert import latest_per_key
 from tidecast.session import work_folder
 from tidecast.sources.tables import STORE_DAILY_SCHEMA, nan_to_null
+from tidecast.streaming.files import parquet_stream
 
 KEYS = ["Date", "StoreID"]
 
@@ -35,18 +36,14 @@ def run_daily_rollup(
     out_dir: str | None = None,
     source_dir: str | None = None,
     pattern: str = "store_daily.parquet*",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> str:
     """Consume every store-day file available now; returns the output folder.
 
     ``pattern`` matches files or folders of part files in ``source_dir``. Rerun with the
     same ``out_dir`` to resume."""
     out = (out_dir or work_folder(spark, "daily-rollup")).rstrip("/")
-    source = (
-        spark.readStream.schema(STORE_DAILY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{(source_dir or data_dir).rstrip('/')}/{pattern}")
-    )
+    source = parquet_stream(spark, STORE_DAILY_SCHEMA, f"{(source_dir or data_dir).rstrip('/')}/{pattern}", files_per_batch)
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")

@@ -38,7 +38,7 @@ def run_feed_quality(
     out_dir: str | None = None,
     source_dir: str | None = None,
     pattern: str = "store_daily_feed*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> str:
     """Consume every feed file available now; returns the output folder. Rerun with
     the same ``out_dir`` to resume from the checkpoint."""

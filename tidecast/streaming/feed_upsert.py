@@ -30,6 +30,7 @@ from tidecast.session import work_folder
 from tidecast.sources import STORE_DAILY_COLUMNS, read_store_daily, read_table
 from tidecast.sources.feed import parse_feed, quarantine
 from tidecast.sources.tables import STORE_DAILY_FEED_SCHEMA, STORE_DAILY_SCHEMA
+from tidecast.streaming.files import parquet_stream
 
 KEYS = ["Date", "StoreID"]
 ARRIVAL_ORDER = ["received_at", "feed_row_id"]
@@ -44,13 +45,11 @@ CANDIDATE_SCHEMA = T.StructType(
 )
 
 
-def feed_stream(spark: SparkSession, source_dir: str, pattern: str = "store_daily_feed*.parquet", files_per_batch: int = 1) -> DataFrame:
+def feed_stream(
+    spark: SparkSession, source_dir: str, pattern: str = "store_daily_feed*.parquet", files_per_batch: int | None = None
+) -> DataFrame:
     """The feed files of ``source_dir``, or folders of part files, matching ``pattern`` as a stream."""
-    return (
-        spark.readStream.schema(STORE_DAILY_FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{source_dir.rstrip('/')}/{pattern}")
-    )
+    return parquet_stream(spark, STORE_DAILY_FEED_SCHEMA, f"{source_dir.rstrip('/')}/{pattern}", files_per_batch)
 
 
 class FeedUpsertBatch:
@@ -111,7 +110,7 @@ def run_feed_upsert(
     out_dir: str | None = None,
     source_dir: str | None = None,
     pattern: str = "store_daily_feed*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> str:
     """Consume every feed file available now, merging batch by batch; returns the
     output folder. Run again with the same ``out_dir`` to resume from the
