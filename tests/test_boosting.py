@@ -72,6 +72,22 @@ def test_sums_of_one_sibling_and_features_counted_together_give_every_node():
             assert np.allclose(sums[1, at, f], np.bincount(bins[f][here], left[0][here], B.BINS))
 
 
+def test_one_sum_holds_counts_and_residuals(monkeypatch):
+    rng = np.random.default_rng(5)
+    bins = np.stack([rng.integers(0, 64, 9000), rng.integers(0, 50, 9000)]).astype(np.uint8)
+    groups = B.joined_features([np.arange(63.0), np.arange(49.0)], B.WIDE)
+    left = (rng.normal(size=(1, 9000)) * 10.0 ** rng.integers(-2, 6, 9000)).astype(np.float32)
+    block = B.Block(B.joined(bins, groups), left, np.array([0, 9000]))
+    added, bincount = [], np.bincount
+    monkeypatch.setattr(B.np, "bincount", lambda *args, **more: added.append(1) or bincount(*args, **more))
+    job = B.Pass([[]], [B.Tree(np.zeros(1, int), np.zeros(1, int), np.zeros(2))], 0, [np.zeros(0, bool)], False)
+    counts, sums = block.sums([B.Settings()], [np.ones(2, bool)], groups, job)[0]
+    assert len(groups) == len(added) == 1
+    for f in (0, 1):
+        assert (counts[0, f] == bincount(bins[f], minlength=B.BINS)).all()
+        assert np.allclose(sums[0, f], bincount(bins[f], left[0], B.BINS), atol=1e-3)
+
+
 @pytest.fixture(scope="module")
 def parts(spark):
     a, b, y = _rows(600)
