@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tidecast.operators import sarima as M
+from tidecast.operators import sarima_orders
 from tidecast.operators.features import DRIVERS
 from tidecast.operators.sarima_orders import Lags, Order, error_weights, fit_products, forecast_weights, grid
 from tidecast.plans import sarima as P
@@ -67,6 +68,23 @@ def test_orders_without_season_equal_least_squares():
     assert done[0] and theta[0] == pytest.approx(beta, abs=1e-4) and squares[0] == pytest.approx(left[0])
 
 
+def test_only_unfinished_series_take_further_steps(monkeypatch):
+    order, rng, sizes = Order(1, 0, 1), np.random.default_rng(2), []
+    lags = Lags.of([order])
+    e = rng.normal(size=(6, 400))
+    y = e.copy()
+    for t in range(1, 400):
+        y[:, t] = np.linspace(-0.6, 0.9, 6) * y[:, t - 1] + e[:, t] + 0.4 * e[:, t - 1]
+    columns = np.stack([y[:, 1:], y[:, :-1], e[:, :-1]], axis=1)
+    products = columns @ columns.transpose(0, 2, 1)
+    alone = [fit_products(products[i : i + 1], order, lags) for i in range(6)]
+    monkeypatch.setattr(sarima_orders, "error_weights", lambda theta, *more: sizes.append(len(theta)) or error_weights(theta, *more))
+    theta, squares, done = fit_products(products, order, lags)
+    assert done.all() and min(sizes) < 6
+    assert np.allclose(theta, np.concatenate([a[0] for a in alone]))
+    assert np.allclose(squares, np.concatenate([a[1] for a in alone]))
+
+
 def test_explosive_terms_are_shrunk_to_the_unit_circle():
     w = 1.1 ** np.arange(60.0)
     lags = Lags.of([Order(1, 0, 0)])

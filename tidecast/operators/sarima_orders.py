@@ -124,30 +124,33 @@ def fit_products(products: np.ndarray, o: Order, lags: Lags, max_iter: int = 60)
     scale = np.maximum(products[:, 0, 0], np.finfo(float).tiny)
     g = products / scale[:, None, None]
 
-    def loss(weights: np.ndarray) -> np.ndarray:
-        return np.einsum("mi,mij,mj->m", weights, g, weights)
+    def loss(weights: np.ndarray, g: np.ndarray) -> np.ndarray:
+        return np.einsum("mi,mi->m", weights, (g @ weights[:, :, None])[:, :, 0])
 
     theta, damping, done = np.zeros((m, k)), np.full(m, 1e-3), np.full(m, k == 0)
     weights = error_weights(theta, o, lags)
-    value = loss(weights)
+    value = loss(weights, g)
     for _ in range(max_iter):
-        if done.all():
+        # Most series are done after a few steps; only the others go on.
+        going = np.flatnonzero(~done)
+        if not len(going):
             break
-        slopes = np.stack([error_weights(theta + unit, o, lags) - weights for unit in np.eye(k)], axis=2)
-        pull = np.einsum("mik,mij,mj->mk", slopes, g, weights)
-        curve = np.einsum("mik,mij,mjl->mkl", slopes, g, slopes)
-        ridge = damping[:, None] * np.einsum("mkk->mk", curve) + 1e-10
-        step = np.linalg.solve(curve + ridge[:, :, None] * np.eye(k), pull[:, :, None])[:, :, 0]
-        trial = theta - step
+        now, here, known, before = theta[going], g[going], weights[going], value[going]
+        slopes = np.stack([error_weights(now + unit, o, lags) - known for unit in np.eye(k)], axis=2)
+        pulled = here @ slopes
+        pull, curve = known[:, None, :] @ pulled, slopes.transpose(0, 2, 1) @ pulled
+        ridge = damping[going, None] * np.einsum("mkk->mk", curve) + 1e-10
+        trial = now - np.linalg.solve(curve + ridge[:, :, None] * np.eye(k), pull.transpose(0, 2, 1))[:, :, 0]
         trial_weights = error_weights(trial, o, lags)
-        trial_value = loss(trial_weights)
-        better = (trial_value < value) & ~done
-        done |= np.abs(value - trial_value) <= 1e-9 * value
-        theta[better], weights[better], value[better] = trial[better], trial_weights[better], trial_value[better]
-        damping = np.where(better, damping / 5, damping * 5)
+        trial_value = loss(trial_weights, here)
+        better = trial_value < before
+        done[going] = np.abs(before - trial_value) <= 1e-9 * before
+        at = going[better]
+        theta[at], weights[at], value[at] = trial[better], trial_weights[better], trial_value[better]
+        damping[going] *= np.where(better, 0.2, 5.0)
     _not_explosive(theta, 0, o.p)
     _not_explosive(theta, o.p + o.q, o.P)
-    return theta, np.maximum(loss(error_weights(theta, o, lags)), 0.0) * scale, done
+    return theta, np.maximum(loss(error_weights(theta, o, lags), g), 0.0) * scale, done
 
 
 def forecast_weights(theta: np.ndarray, o: Order, n_values: int, n_errors: int) -> tuple[np.ndarray, np.ndarray]:
